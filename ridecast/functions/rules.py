@@ -38,6 +38,23 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.concat(*parts)
 
 
+def passes_all(rules: Sequence[Rule]) -> Column:
+    """True when no rule fails (a null test passes); never null.
+
+    Equivalent to an empty :func:`failed_rules` list, but short-circuits at the
+    first failure and builds no array, so it is the cheap way to filter.
+    """
+    condition = F.lit(True)
+    for _, failed in rules:
+        condition = condition & ~F.coalesce(failed, F.lit(False))
+    return condition
+
+
+def empty_reasons() -> Column:
+    """The reasons of a row that breaks no rule: an empty list of text."""
+    return F.array().cast(T.ArrayType(T.StringType(), containsNull=False))
+
+
 def is_accepted(reasons: str = REASONS_COLUMN) -> Column:
     return F.size(F.col(reasons)) == 0
 

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.config import DEFAULT_ZONE, Period, TripLimits
-from ridecast.functions.rules import REASONS_COLUMN, Rule, failed_rules, is_accepted, is_finite, is_rejected
+from ridecast.functions.rules import (
+    REASONS_COLUMN,
+    Rule,
+    empty_reasons,
+    failed_rules,
+    is_accepted,
+    is_finite,
+    is_rejected,
+    passes_all,
+)
 from ridecast.functions.times import (
     at_fixed_offset,
     elapsed_seconds,
@@ -118,19 +127,13 @@ def trip_rules(period: Period, limits: TripLimits) -> list[Rule]:
     ]
 
 
-def validate_trips(
-    trips: DataFrame,
-    period: Period | None = None,
-    limits: TripLimits | None = None,
-) -> DataFrame:
-    """Tag every trip with all rules it breaks, in rule order, dropping no row.
+def measured_trips(trips: DataFrame, period: Period) -> DataFrame:
+    """Trips with normalized times, raw time values and measures, before tagging.
 
     Pickup and dropoff may be text labels (parsed strictly), zone-less wall
     clocks or zoned timestamps; their source values are kept in ``raw_*``.
     Other columns pass through unchanged and in place.
     """
-    period = period or Period()
-    limits = limits or TripLimits()
     require_trip_columns(trips)
     types = {field.name: field.dataType for field in trips.schema.fields}
     columns: list[Column] = []
@@ -144,8 +147,57 @@ def validate_trips(
         F.col(PICKUP).alias("raw_pickup_datetime"),
         F.col(DROPOFF).alias("raw_dropoff_datetime"),
     )
-    measured = trip_measures(normalized, period.zone)
-    return tag_rejections(measured, trip_rules(period, limits))
+    return trip_measures(normalized, period.zone)
+
+
+def validate_trips(
+    trips: DataFrame,
+    period: Period | None = None,
+    limits: TripLimits | None = None,
+) -> DataFrame:
+    """Tag every trip with all rules it breaks, in rule order, dropping no row."""
+    period = period or Period()
+    limits = limits or TripLimits()
+    return tag_rejections(measured_trips(trips, period), trip_rules(period, limits))
+
+
+def accepted_trips(
+    trips: DataFrame,
+    period: Period | None = None,
+    limits: TripLimits | None = None,
+) -> DataFrame:
+    """The validated trips that break no rule, computed without building reason lists.
+
+    Same rows and columns as ``clean_trips(validate_trips(...))``: the filter is a
+    short-circuit conjunction of the rules and the reasons are the empty list.
+    """
+    period = period or Period()
+    limits = limits or TripLimits()
+    measured = measured_trips(trips, period)
+    return measured.filter(passes_all(trip_rules(period, limits))).withColumn(REASONS_COLUMN, empty_reasons())
+
+
+def rejected_trips(
+    trips: DataFrame,
+    period: Period | None = None,
+    limits: TripLimits | None = None,
+    reason: str | None = None,
+) -> DataFrame:
+    """The validated trips that break any rule (or rule ``reason``), with their reasons.
+
+    Same rows and columns as ``rejected_rows(validate_trips(...), reason)``, but
+    the reason list is built only for rows that fail.
+    """
+    period = period or Period()
+    limits = limits or TripLimits()
+    rules = trip_rules(period, limits)
+    measured = measured_trips(trips, period)
+    if reason is None:
+        failing = ~passes_all(rules)
+    else:
+        matching = [failed for name, failed in rules if name == reason]
+        failing = F.coalesce(matching[0], F.lit(False)) if matching else F.lit(False)
+    return measured.filter(failing).withColumn(REASONS_COLUMN, failed_rules(rules))
 
 
 def clean_trips(validated: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def trip_weather_run(
             validated_obs, weather_quarantine, "observation_quality", validation.OBSERVATION_REASONS, out_of_period=False
         )
 
-        enriched = enrich.enrich_trips(validation.clean_trips(validated_trips), accepted_obs, hours=hours)
+        enriched = enrich.enrich_trips(validation.accepted_trips(trips, period, limits), accepted_obs, hours=hours)
         rollup = enriched_rollup(enriched).persist()
         summary, by_hour, coverage = _rollup_reports(rollup)
         quality, trip_reasons, obs_reasons = _metrics_reports(spark, trip_metrics, obs_metrics)
@@ -178,9 +178,8 @@ def validate_and_quarantine_trips(
     """
     period = period or Period()
     limits = limits or TripLimits()
-    validated = validation.validate_trips(trips, period, limits)
-    validation.rejected_rows(validated).write.mode("overwrite").parquet(quarantine)
-    return validation.clean_trips(validated)
+    validation.rejected_trips(trips, period, limits).write.mode("overwrite").parquet(quarantine)
+    return validation.accepted_trips(trips, period, limits)
 
 
 def validate_and_quarantine_observations(feed_files: DataFrame, quarantine: str, zone: str | None = None) -> DataFrame:
@@ -208,9 +207,8 @@ def text_trip_backfill(
         validation.validate_observations(feed.load_weather_feed(feed_files), period.zone)
     )
     hours = checks.require_unique_hours(accepted_obs)
-    validated = validation.validate_trips(text_trips, period, limits)
-    overwrite_quarantine(validation.rejected_rows(validated), quarantine)
-    return enrich.enrich_trips(validation.clean_trips(validated), accepted_obs, hours=hours)
+    overwrite_quarantine(validation.rejected_trips(text_trips, period, limits), quarantine)
+    return enrich.enrich_trips(validation.accepted_trips(text_trips, period, limits), accepted_obs, hours=hours)
 
 
 def tag_source(files: DataFrame, source_table: str) -> DataFrame:

@@ -91,7 +91,11 @@ def _validated_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _accepted_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validation.clean_trips(_validated_trips(spark, tables_dir))
+    return validation.accepted_trips(_trips(spark, tables_dir), Period(), TripLimits())
+
+
+def _rejected_trips(spark: SparkSession, tables_dir: str, reason: str | None = None) -> DataFrame:
+    return validation.rejected_trips(_trips(spark, tables_dir), Period(), TripLimits(), reason)
 
 
 def _accepted_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +199,7 @@ def validate_text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text-export trips that break no rule."""
-    return validation.clean_trips(_validated_text_trips(spark, tables_dir))
+    return validation.accepted_trips(_text_trips(spark, tables_dir), Period(), TripLimits())
 
 
 def validate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,12 +214,12 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated trips with any rejection reason."""
-    return validation.rejected_rows(_validated_trips(spark, tables_dir))
+    return _rejected_trips(spark, tables_dir)
 
 
 def out_of_period_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips whose local pickup falls outside the analysis period."""
-    return validation.out_of_period_trips(_validated_trips(spark, tables_dir))
+    return _rejected_trips(spark, tables_dir, validation.OUT_OF_PERIOD)
 
 
 # ---------------------------------------------------------------- checks
@@ -367,13 +371,13 @@ def validate_and_quarantine_observations(spark: SparkSession, tables_dir: str) -
 def quarantine_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrite the trip quarantine with all rejected trips and read it back."""
     out = job_dir(spark, "quarantine_sink", tables_dir)
-    return overwrite_quarantine(validation.rejected_rows(_validated_trips(spark, tables_dir)), f"{out}/rejected_trips")
+    return overwrite_quarantine(_rejected_trips(spark, tables_dir), f"{out}/rejected_trips")
 
 
 def versioned_quarantine_write(spark: SparkSession, tables_dir: str, run_id: str = "default") -> DataFrame:
     """Add this run's rejected trips to a run-versioned quarantine and read them back."""
     out = job_dir(spark, "versioned_quarantine_write", tables_dir)
-    rejected = validation.rejected_rows(_validated_trips(spark, tables_dir))
+    rejected = _rejected_trips(spark, tables_dir)
     return write_versioned_quarantine(rejected, f"{out}/rejected_trips", run_id)
 
 

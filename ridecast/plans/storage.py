@@ -35,6 +35,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path for streaming the files of table ``name``.
+
+    The file stream source needs a folder or a glob, and a table may be a
+    single Parquet file; a one-alternative brace glob names exactly this table
+    whether it is one file or a folder of files.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared output folder named by the session (see module docstring)."""
     for key in (OUTPUT_DIR_SETTING, "spark.checkpoint.dir"):

@@ -129,17 +129,19 @@ def data_lines(files: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
     Lines are numbered from 1 and kept verbatim, repeats included; a tab-only
     line is data.  ``keep`` names extra per-file columns to carry onto each line.
     """
-    with_lines = files.select(
-        "file_path",
-        *keep,
-        F.array_position(_lines(), F.lit(HOURLY_HEADER)).alias("_header_line"),
-        F.posexplode(_lines()).alias("_index", "raw_weather_row"),
+    # Split once per file and locate the header before exploding, so per-line
+    # rows never re-split the file text.
+    split = files.select("file_path", *keep, _lines().alias("_lines"))
+    located = split.select(
+        "file_path", *keep, "_lines", F.array_position("_lines", F.lit(HOURLY_HEADER)).alias("_header_line")
     )
-    line_number = (F.col("_index") + 1).cast(T.IntegerType())
-    return (
-        with_lines.filter((F.col("_index") >= F.col("_header_line")) & (F.length(F.trim("raw_weather_row")) > 0))
-        .select("file_path", *keep, line_number.alias("line_number"), "raw_weather_row")
+    exploded = located.select(
+        "file_path", *keep, "_header_line", F.posexplode("_lines").alias("_index", "raw_weather_row")
     )
+    line_number = (F.col("_index") + 1).cast(T.IntegerType())
+    return exploded.filter(
+        (F.col("_index") >= F.col("_header_line")) & (F.length(F.trim("raw_weather_row")) > 0)
+    ).select("file_path", *keep, line_number.alias("line_number"), "raw_weather_row")
 
 
 def parse_permissive(lines: DataFrame, line_column: str = "raw_weather_row") -> DataFrame:
