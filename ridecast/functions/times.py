@@ -19,8 +19,14 @@ from pyspark.sql import types as T
 # nothing around it; \z (not $) so a final newline does not slip through.
 LABEL_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?\z"
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+def one_hour() -> Column:
+    """A one-hour day-time interval literal."""
+    return F.make_dt_interval(F.lit(0), F.lit(1))
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
 def _col(column: Column | str) -> Column:
@@ -50,7 +56,7 @@ def wall_clock(column: Column | str, data_type: T.DataType, zone: str) -> Column
         return value
     if isinstance(data_type, T.TimestampType):
         seconds = (F.unix_micros(value) / F.lit(1_000_000)).cast(T.DecimalType(18, 6))
-        utc = _EPOCH_NTZ + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+        utc = _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
         return utc_to_local(utc, zone)
     return strict_label(value)
 

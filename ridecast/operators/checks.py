@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.config import Period
-from ridecast.functions.times import ONE_HOUR, local_midnight, local_to_utc, utc_to_local
+from ridecast.functions.times import local_midnight, local_to_utc, one_hour, utc_to_local
 
 
 class CalendarGapError(ValueError):
@@ -43,7 +43,7 @@ def period_hours(spark: SparkSession, period: Period) -> DataFrame:
     Columns: hour_utc, hour_local.
     """
     start_utc, end_utc = period_bounds_utc(period)
-    hours = F.explode(F.sequence(start_utc, end_utc - ONE_HOUR, ONE_HOUR)).alias("hour_utc")
+    hours = F.explode(F.sequence(start_utc, end_utc - one_hour(), one_hour())).alias("hour_utc")
     return spark.range(1).select(hours).withColumn("hour_local", utc_to_local("hour_utc", period.zone))
 
 
@@ -66,7 +66,7 @@ def calendar_gaps(accepted: DataFrame, period: Period, *, require_rows: bool = T
     hours = period_hours(accepted.sparkSession, period)
     observed = accepted.select(F.col("time_utc").alias("observed_utc"))
     instant = hours.join(observed, hours.hour_utc == observed.observed_utc, "left_anti")
-    interval = hours.join(observed, (hours.hour_utc + ONE_HOUR) == observed.observed_utc, "left_anti")
+    interval = hours.join(observed, (hours.hour_utc + one_hour()) == observed.observed_utc, "left_anti")
     columns = [F.col("hour_utc").alias("pickup_hour_utc"), F.col("hour_local").alias("pickup_hour_local")]
     return instant.select(F.lit("instant").alias("gap_kind"), *columns).unionByName(
         interval.select(F.lit("interval").alias("gap_kind"), *columns)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import ONE_HOUR, floor_hour
+from ridecast.functions.times import floor_hour, one_hour
 from ridecast.operators.checks import require_unique_hours
 from ridecast.operators.validation import source_columns
 
@@ -41,7 +41,7 @@ def instant_readings(accepted: DataFrame) -> DataFrame:
 
 def interval_readings(accepted: DataFrame) -> DataFrame:
     """Precipitation keyed by the hour it totals (its stamp minus one hour)."""
-    start = F.col("time_utc") - ONE_HOUR
+    start = F.col("time_utc") - one_hour()
     return accepted.select(start.alias("hour"), "precipitation", start.alias("precipitation_interval_start"))
 
 

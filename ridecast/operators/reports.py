@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecast.functions.rules import REASONS_COLUMN
+from ridecast.functions.rules import REASONS_COLUMN, passes_all
 from ridecast.operators.validation import OUT_OF_PERIOD
 
 # Precipitation classes.
@@ -60,6 +60,22 @@ def reason_counts(validated: DataFrame, reasons: str = REASONS_COLUMN) -> DataFr
     )
 
 
+def rule_counts(measured: DataFrame, rules: list) -> DataFrame:
+    """Rows failing each rule, straight from the rule tests: reason, count.
+
+    Same result as :func:`reason_counts` over the tagged table, but one partial
+    aggregation of booleans with no reason lists built or exploded.  Rules that
+    no row fails are absent.
+    """
+    names = [name for name, _ in rules]
+    counts = measured.agg(*[F.count_if(F.coalesce(failed, F.lit(False))).cast(T.LongType()).alias(name) for name, failed in rules])
+    return (
+        counts.unpivot([], names, "reason", "count")
+        .filter(F.col("count") > 0)
+        .orderBy("reason")
+    )
+
+
 def _count_if(condition: Column) -> Column:
     return F.count_if(condition).cast(T.LongType())
 
@@ -77,6 +93,26 @@ def quality_row(validated: DataFrame, source: str, *, with_out_of_period: bool)
     )
 
 
+def rule_quality_row(measured: DataFrame, rules: list, source: str, out_of_period_rule: str | None) -> DataFrame:
+    """Raw, accepted, rejected (and one rule's) counts straight from the rule tests."""
+    failed = dict(rules)
+    out_of_period = (
+        _count_if(F.coalesce(failed[out_of_period_rule], F.lit(False))) if out_of_period_rule else F.lit(None)
+    )
+    counts = measured.agg(
+        F.count(F.lit(1)).alias("raw_count"),
+        _count_if(passes_all(rules)).alias("accepted_count"),
+        out_of_period.cast(T.LongType()).alias("out_of_period_count"),
+    )
+    return counts.select(
+        F.lit(source).alias("source"),
+        "raw_count",
+        "accepted_count",
+        (F.col("raw_count") - F.col("accepted_count")).alias("rejected_count"),
+        "out_of_period_count",
+    )
+
+
 def quality_counts(validated_trips: DataFrame, validated_obs: DataFrame) -> DataFrame:
     """Raw, accepted and rejected rows per source, plus out-of-period trips."""
     trips = quality_row(validated_trips, "trips", with_out_of_period=True)

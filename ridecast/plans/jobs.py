@@ -60,11 +60,11 @@ TRIP_COLUMNS = (
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return require_trip_columns(table(spark, tables_dir, TRIPS))
+    return require_trip_columns(table(spark, tables_dir, TRIPS, large=True))
 
 
 def _text_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return require_trip_columns(table(spark, tables_dir, TEXT_TRIPS))
+    return require_trip_columns(table(spark, tables_dir, TEXT_TRIPS, large=True))
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,9 +267,17 @@ def summary_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.summary_by_hour(_enriched(spark, tables_dir))
 
 
+def _measured_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.measured_trips(_trips(spark, tables_dir), Period())
+
+
+def _trip_rules() -> list:
+    return validation.trip_rules(Period(), TripLimits())
+
+
 def rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected trips per reason."""
-    return reports.reason_counts(_validated_trips(spark, tables_dir))
+    return reports.rule_counts(_measured_trips(spark, tables_dir), _trip_rules())
 
 
 def observation_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,12 +287,15 @@ def observation_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def text_rejection_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected text-export trips per reason."""
-    return reports.reason_counts(_validated_text_trips(spark, tables_dir))
+    measured = validation.measured_trips(_text_trips(spark, tables_dir), Period())
+    return reports.rule_counts(measured, _trip_rules())
 
 
 def quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw, accepted and rejected rows of trips and observations, plus out-of-period trips."""
-    return reports.quality_counts(_validated_trips(spark, tables_dir), _validated_obs(spark, tables_dir))
+    trips = reports.rule_quality_row(_measured_trips(spark, tables_dir), _trip_rules(), "trips", validation.OUT_OF_PERIOD)
+    observations = reports.quality_row(_validated_obs(spark, tables_dir), "observations", with_out_of_period=False)
+    return trips.unionByName(observations)
 
 
 def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +338,7 @@ def duplicate_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_trip_ref_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated text-export references: exact repeats versus differing versions."""
-    return duplicates.reference_conflicts(table(spark, tables_dir, TEXT_TRIPS), "trip_ref")
+    return duplicates.reference_conflicts(table(spark, tables_dir, TEXT_TRIPS, large=True), "trip_ref")
 
 
 def resend_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "spark.ridecast.outputDir"
 
-
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+# Optional: spread a large table over this many partitions right after the scan.
+# For inputs written as a few huge row groups, whose scan yields fewer tasks
+# than cores; off by default, since well-laid-out files are already split by
+# the scan and a round-robin shuffle of a very large table would be pure cost.
+REBALANCE_SETTING = "spark.ridecast.rebalancePartitions"
+
+
+def table(spark: SparkSession, tables_dir: str, name: str, *, large: bool = False) -> DataFrame:
+    """Read table ``name`` from ``tables_dir``; ``large`` tables honour the rebalance setting."""
+    frame = spark.read.parquet(table_path(tables_dir, name))
+    partitions = int(spark.conf.get(REBALANCE_SETTING, "0") or 0)
+    if large and partitions > 0:
+        frame = frame.repartition(partitions)
+    return frame
 
 
 def table_path(tables_dir: str, name: str) -> str:
