@@ -53,7 +53,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``received_at`` is the file's modification time as a UTC wall clock.
     """
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         wall_clock(F.col("_metadata.file_modification_time"), T.TimestampType(), "UTC").alias("received_at"),
         F.col("value").alias("content"),
