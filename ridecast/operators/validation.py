@@ -174,7 +174,12 @@ def accepted_trips(
     period = period or Period()
     limits = limits or TripLimits()
     measured = measured_trips(trips, period)
-    return measured.filter(passes_all(trip_rules(period, limits))).withColumn(REASONS_COLUMN, empty_reasons())
+    # Implied by the rules, but stated as a plain range on the pickup column so
+    # that, for zone-less timestamp input, the scan skips files and row groups
+    # outside the period.
+    pickup = F.col(PICKUP)
+    in_period = pickup.isNotNull() & (pickup >= local_midnight(period.start)) & (pickup < local_midnight(period.end))
+    return measured.filter(in_period & passes_all(trip_rules(period, limits))).withColumn(REASONS_COLUMN, empty_reasons())
 
 
 def rejected_trips(
