@@ -50,7 +50,7 @@ def period_hours(spark: SparkSession, period: Period) -> DataFrame:
 def require_observations(accepted: DataFrame) -> None:
     """Gate: raise when there is no accepted observation at all."""
     if accepted.isEmpty():
-        raise EmptyObservationsError("Cleaned weather input is empty; coverage of the period is required.")
+        raise EmptyObservationsError("No observation was accepted, so the period has no weather at all.")
 
 
 def calendar_gaps(accepted: DataFrame, period: Period, *, require_rows: bool = True) -> DataFrame:
@@ -75,10 +75,10 @@ def calendar_gaps(accepted: DataFrame, period: Period, *, require_rows: bool = T
 
 def require_full_calendar(accepted: DataFrame, period: Period) -> None:
     """Gate: raise :class:`CalendarGapError` when the period has any gap."""
-    gaps = calendar_gaps(accepted, period).orderBy("gap_kind", "pickup_hour_utc").limit(10).collect()
-    if gaps:
-        listed = ", ".join(f"{row.gap_kind} {row.pickup_hour_local}" for row in gaps)
-        raise CalendarGapError(f"Missing weather coverage for pickup hours of the period (first gaps: {listed})")
+    gaps = calendar_gaps(accepted, period)
+    total, first = gaps.agg(F.count("*"), F.min(F.struct("pickup_hour_local", "gap_kind"))).first()
+    if total:
+        raise CalendarGapError(f"{total} readings are missing, first the {first.gap_kind} one of {first.pickup_hour_local}")
 
 
 def duplicate_hours(accepted: DataFrame) -> DataFrame:
@@ -99,5 +99,5 @@ def require_unique_hours(accepted: DataFrame) -> int:
     per_hour = accepted.groupBy("time_utc").agg(F.count(F.lit(1)).alias("n"))
     stats = per_hour.agg(F.count(F.lit(1)).alias("hours"), F.max("n").alias("most")).first()
     if stats is not None and stats.most is not None and stats.most > 1:
-        raise DuplicateHourError("Weather timestamps must be unique before joining.")
+        raise DuplicateHourError(f"An hour has {stats.most} accepted observations; trips could match each of them.")
     return int(stats.hours) if stats is not None else 0

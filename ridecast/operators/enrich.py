@@ -47,7 +47,18 @@ def interval_readings(accepted: DataFrame) -> DataFrame:
 
 def hourly_readings(accepted: DataFrame) -> DataFrame:
     """One row per hour with an instant reading, an interval reading or both."""
-    return instant_readings(accepted).join(interval_readings(accepted), "hour", "full")
+    start = F.col("time_utc") - one_hour()
+    # Each observation counts for the hour it is stamped at and for the hour it
+    # totals; emitting it under both reads the feed once and needs no join.
+    instant = F.struct(F.col("time_utc").alias("hour"), F.struct(*INSTANT_COLUMNS).alias("instant"), F.lit(None).alias("interval"))
+    interval = F.struct(
+        start.alias("hour"), F.lit(None).alias("instant"), F.struct("precipitation", start.alias("precipitation_interval_start")).alias("interval")
+    )
+    both = accepted.select(F.inline(F.array(instant, interval)))
+    merged = both.groupBy("hour").agg(
+        F.first("instant", ignorenulls=True).alias("instant"), F.first("interval", ignorenulls=True).alias("interval")
+    )
+    return merged.select("hour", "instant.*", "interval.*")
 
 
 def bounded_broadcast(frame: DataFrame, rows: int | None, max_rows: int = MAX_BROADCAST_HOURS) -> DataFrame:

@@ -95,7 +95,10 @@ def trip_measures(trips: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """
     pickup_utc = local_to_utc(PICKUP, zone)
     dropoff_utc = local_to_utc(DROPOFF, zone)
-    with_instants = trips.withColumns({"pickup_utc": pickup_utc, "dropoff_utc": dropoff_utc})
+    # One row out of a one-element array: the optimizer does not copy what a
+    # generator makes into later filters, so each time is converted only once.
+    instants = F.struct(pickup_utc.alias("pickup_utc"), dropoff_utc.alias("dropoff_utc"))
+    with_instants = trips.select("*", F.inline(F.array(instants)))
     duration = elapsed_seconds("pickup_utc", "dropoff_utc")
     with_duration = with_instants.withColumn("trip_duration_seconds", duration)
     speed = F.when(

@@ -160,10 +160,10 @@ def trip_weather_run(
         )
 
         enriched = enrich.enrich_trips(validation.accepted_trips(trips, period, limits), accepted_obs, hours=hours)
-        # The second and last pass over the trips: materialize the small rollup
-        # that every report reads, so the cached observations can be released.
-        rollup = enriched_rollup(enriched).persist()
-        rollup.count()
+        # The second and last pass over the trips. Every report reads its result,
+        # at most 72 rows, so no cache outlives the run.
+        rollup = enriched_rollup(enriched)
+        rollup = spark.createDataFrame(rollup.collect(), rollup.schema)
         summary, by_hour, coverage = _rollup_reports(rollup)
         quality, trip_reasons, obs_reasons = _metrics_reports(spark, trip_metrics, obs_metrics)
     finally:

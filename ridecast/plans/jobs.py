@@ -359,11 +359,16 @@ def merge_resent_observations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def trip_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole run: gates, both quarantines, enrichment; returns the weather summary."""
+    """Whole run: gates, both quarantines, enrichment, reports; returns the weather summary.
+
+    Every report of the run is written to a table of its own under ``reports``.
+    """
     out = job_dir(spark, "trip_weather_run", tables_dir)
     result = batch.trip_weather_run(
         _trips(spark, tables_dir), _feed(spark, tables_dir), f"{out}/rejected_trips", f"{out}/rejected_observations"
     )
+    for name, report in vars(result).items():
+        report.coalesce(1).write.mode("overwrite").parquet(f"{out}/reports/{name}")
     return result.summary
 
 

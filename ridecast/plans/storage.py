@@ -8,7 +8,10 @@ that every executor can reach.  It is taken from the session, in order:
 
 1. ``spark.ridecast.outputDir``, set by whoever runs the jobs;
 2. ``spark.checkpoint.dir``, the cluster's shared checkpoint folder;
-3. ``spark.sql.warehouse.dir``, where Spark keeps managed tables.
+3. on one machine, ``spark.sql.warehouse.dir``, where Spark keeps managed tables.
+
+On a cluster one of the first two must be set: the warehouse folder is local to
+each machine unless someone has moved it.
 
 The library never changes these settings.  Each job's outputs sit in a
 subfolder named after the job and a digest of its input folder and parameters,
@@ -61,6 +64,9 @@ def shared_root(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"Set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir to a folder that all executors share.")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

@@ -5,16 +5,16 @@ Two layouts:
 * :func:`overwrite_quarantine` replaces one Parquet dataset per source; each
   run replaces the last and nothing is versioned.
 * :func:`write_versioned_quarantine` keeps one partition per run id under a
-  root folder.  Spark's dynamic partition overwrite replaces only the partition
-  of the run being written, so earlier runs stay intact and rerunning a run id
-  is idempotent.
+  root folder.  A run overwrites its own folder only, also when it has no
+  rejects, so earlier runs stay intact and rerunning a run id is idempotent.
 """
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 RUN_COLUMN = "run_id"
 
@@ -29,18 +29,10 @@ def write_versioned_quarantine(rejected: DataFrame, root: str, run_id: str) -> D
     """Write this run's rejected rows under ``root`` as partition ``run_id``.
 
     Other runs' partitions are untouched; writing the same ``run_id`` again
-    replaces only that run.  Returns this run's rows read back (partition
-    pruning reads only its folder).
+    replaces only that run.  Returns this run's rows read back.
     """
     if not isinstance(run_id, str) or not run_id:
         raise ValueError("run_id must be a non-empty text.")
-    tagged = rejected.withColumn(RUN_COLUMN, F.lit(run_id))
-    (
-        tagged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RUN_COLUMN)
-        .parquet(root)
-    )
-    schema = T.StructType(list(rejected.schema.fields) + [T.StructField(RUN_COLUMN, T.StringType(), True)])
-    stored = rejected.sparkSession.read.schema(schema).parquet(root)
-    return stored.filter(F.col(RUN_COLUMN) == F.lit(run_id))
+    folder = f"{root}/{RUN_COLUMN}={quote(run_id, safe='')}"
+    rejected.write.mode("overwrite").parquet(folder)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(folder).withColumn(RUN_COLUMN, F.lit(run_id))

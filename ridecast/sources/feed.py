@@ -100,12 +100,11 @@ def failing_headers(files: DataFrame) -> DataFrame:
 def require_valid_headers(files: DataFrame) -> None:
     """Gate: raise :class:`FeedHeaderError` when any file fails the header check.
 
-    Runs one small job over the file table and stops at the first offender.
+    Runs one small job over the file table.
     """
-    offenders = failing_headers(files).select("file_path").limit(5).collect()
-    if offenders:
-        names = ", ".join(row.file_path for row in offenders)
-        raise FeedHeaderError(f"Expected exactly one weather CSV header '{HOURLY_HEADER}'; failing files include: {names}")
+    total, first = failing_headers(files).agg(F.count("*"), F.min("file_path")).first()
+    if total:
+        raise FeedHeaderError(f"{total} feed files lack the line {HOURLY_HEADER!r} or repeat it, first {first}")
 
 
 def offset_of(content: Column | str = "content") -> Column:

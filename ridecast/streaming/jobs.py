@@ -89,7 +89,7 @@ def _running_enriched_report(spark: SparkSession, tables_dir: str, job: str, rep
     accepted = validation.accepted_trips(_trip_stream(spark, tables_dir), Period(), TripLimits())
     state = report(streams.enrich_stream(accepted, readings))
     streams.run_to_completion([streams.replace_table_each_batch(state, f"{out}/state", f"{out}/checkpoints/state")])
-    return spark.read.parquet(f"{out}/state")
+    return streams.latest_state(spark, f"{out}/state")
 
 
 def stream_summary_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_rejection_reason_counts(spark: SparkSession, tables_dir: str) -> Data
     rejected = validation.rejected_trips(_trip_stream(spark, tables_dir), Period(), TripLimits())
     state = streams.running_reason_counts(rejected)
     streams.run_to_completion([streams.replace_table_each_batch(state, f"{out}/state", f"{out}/checkpoints/state")])
-    return spark.read.parquet(f"{out}/state").orderBy("reason")
+    return streams.latest_state(spark, f"{out}/state").orderBy("reason")
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,14 +124,14 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = validation.validate_trips(_trip_stream(spark, tables_dir), Period(), TripLimits())
     state = streams.running_quality_counts(validated)
     streams.run_to_completion([streams.replace_table_each_batch(state, f"{out}/state", f"{out}/checkpoints/state")])
-    return spark.read.parquet(f"{out}/state")
+    return streams.latest_state(spark, f"{out}/state")
 
 
 def stream_weather_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest arriving feed files: header gate, validation, accepted and quarantine sinks."""
     out = job_dir(spark, "stream_weather_feed_ingest", tables_dir)
     files = table(spark, tables_dir, FEED)
-    stream = spark.readStream.schema(files.schema).parquet(stream_path(tables_dir, FEED))
+    stream = streams.file_stream(spark, stream_path(tables_dir, FEED), files.schema)
     query = (
         stream.writeStream.option("checkpointLocation", f"{out}/checkpoints/ingest")
         .foreachBatch(streams.ingest_feed_batch(out, Period().zone))

@@ -8,8 +8,8 @@ restart without losing or repeating output:
   trips) go to Parquet file sinks, whose commit log makes each micro-batch
   land exactly once;
 * running reports are streaming aggregations in complete mode whose current
-  state replaces a small Parquet table at each micro-batch, so replaying a
-  batch after a failure rewrites the same table;
+  state is written to a small table of its own at each micro-batch, so
+  replaying a batch after a failure rewrites the same table;
 * feed ingestion writes each micro-batch into its own ``batch_id=N`` folder,
   replaced on replay.
 
@@ -34,9 +34,16 @@ from ridecast.operators import checks, enrich, reports, validation
 from ridecast.sources import feed
 
 
+OLDEST_FILE = "36500d"
+
+
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``source`` (a folder, glob or file) as an unbounded stream."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files under ``source`` (a folder, glob or file) as an unbounded stream.
+
+    Files count however old they are: by default Spark would silently skip one
+    that is dated a week before the newest file seen.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -62,10 +69,17 @@ def append_files(frame: DataFrame, path: str, checkpoint: str, name: str | None
 
 
 def replace_table_each_batch(frame: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``path`` equal to the current complete state of a streaming aggregate."""
+    """Write the complete state of a streaming aggregate after every micro-batch.
+
+    Each state gets a folder of its own under ``path``, and
+    :func:`latest_state` reads the newest finished one, so a reader never meets
+    a table that is being replaced.
+    """
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{batch_id}")
+        finished = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1)
+        finished.write.mode("append").parquet(f"{path}/finished")
 
     return (
         frame.writeStream.outputMode("complete")
@@ -76,6 +90,12 @@ def replace_table_each_batch(frame: DataFrame, path: str, checkpoint: str) -> St
     )
 
 
+def latest_state(spark: SparkSession, path: str) -> DataFrame:
+    """The newest state that :func:`replace_table_each_batch` finished under ``path``."""
+    newest = spark.read.schema("id long").parquet(f"{path}/finished").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{path}/{newest}")
+
+
 def validate_stream(
     trips: DataFrame, period: Period, limits: TripLimits
 ) -> tuple[DataFrame, DataFrame]:

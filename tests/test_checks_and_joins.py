@@ -1,7 +1,6 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from ridecast.config import Period
 from ridecast.operators import checks, enrich
@@ -21,20 +20,17 @@ def test_full_calendar_passes(spark):
     checks.require_full_calendar(_january(spark), Period())
 
 
-@pytest.mark.parametrize(
-    "removed,instant,interval",
-    [
-        (datetime(2024, 1, 1, 5), [datetime(2024, 1, 1, 5)], []),
-        (datetime(2024, 1, 15, 17), [datetime(2024, 1, 15, 17)], [datetime(2024, 1, 15, 16)]),
-        (datetime(2024, 2, 1, 5), [], [datetime(2024, 2, 1, 4)]),
-    ],
-)
-def test_one_missing_row(spark, removed, instant, interval):
-    gaps = checks.calendar_gaps(_january(spark, drop=(removed,)), Period()).collect()
-    assert sorted(r.pickup_hour_utc for r in gaps if r.gap_kind == "instant") == instant
-    assert sorted(r.pickup_hour_utc for r in gaps if r.gap_kind == "interval") == interval
-    with pytest.raises(checks.CalendarGapError):
-        checks.require_full_calendar(_january(spark, drop=(removed,)), Period())
+def test_gaps_are_the_hours_left_without_their_reading(spark):
+    """Take out every seventh observation: each leaves its own hour without an instant and the hour before without a total."""
+    first, last = datetime(2024, 1, 1, 5), datetime(2024, 2, 1, 4)  # pickup hours of January, in UTC
+    dropped = [first + timedelta(hours=h) for h in range(0, 31 * 24 + 1, 7)]
+    obs = _january(spark, drop=dropped)
+    gaps = checks.calendar_gaps(obs, Period()).collect()
+    for kind, shift in (("instant", 0), ("interval", 1)):
+        expected = {hour - timedelta(hours=shift) for hour in dropped}
+        assert {r.pickup_hour_utc for r in gaps if r.gap_kind == kind} == {hour for hour in expected if first <= hour <= last}
+    with pytest.raises(checks.CalendarGapError, match=str(len(gaps))):
+        checks.require_full_calendar(obs, Period())
 
 
 def test_calendar_hours_follow_clock_changes(spark):
@@ -61,19 +57,28 @@ def _trips(spark, pickups):
     return spark.createDataFrame(rows, "trip_id string, tpep_pickup_datetime timestamp_ntz, pickup_utc timestamp_ntz")
 
 
-def test_both_alignments_match_independently(spark):
-    obs = spark.createDataFrame([(datetime(2024, 1, 1, 10), 2.5, 3, 0.0)], OBS_SCHEMA)
-    trips = _trips(spark, [datetime(2024, 1, 1, 9, 15), datetime(2024, 1, 1, 10, 15), datetime(2024, 1, 1, 11, 15)])
+def test_readings_match_a_look_up_by_hour(spark):
+    """Over a day with holes, each trip finds what a dictionary by hour finds, and the single joins agree."""
+    day = datetime(2024, 1, 18)
+    stamped = {day + timedelta(hours=h): (h - 6.5, h % 4, h / 8) for h in range(24) if h % 5}
+    obs = spark.createDataFrame([(hour, *values) for hour, values in stamped.items()], OBS_SCHEMA)
+    pickups = [day + timedelta(minutes=37 * k) for k in range(-3, 42)]
+    trips = _trips(spark, pickups)
     rows = {r.trip_id: r for r in enrich.enrich_trips(trips, obs).collect()}
-    assert (rows["t0"].temperature_2m, rows["t0"].precipitation) == (None, 0.0)
-    assert rows["t0"].precipitation_interval_start == datetime(2024, 1, 1, 9)
-    assert (rows["t1"].temperature_2m, rows["t1"].precipitation) == (2.5, None)
-    assert rows["t1"].precipitation_interval_start is None
-    assert (rows["t2"].temperature_2m, rows["t2"].precipitation) == (None, None)
-    instant = {r.trip_id: r.temperature_2m for r in enrich.join_instant_readings(trips, obs).collect()}
+    instant = {r.trip_id: (r.temperature_2m, r.weather_code) for r in enrich.join_instant_readings(trips, obs).collect()}
     interval = {r.trip_id: r.precipitation for r in enrich.join_interval_readings(trips, obs).collect()}
-    assert instant == {"t0": None, "t1": 2.5, "t2": None}
-    assert interval == {"t0": 0.0, "t1": None, "t2": None}
+    assert len(rows) == len(pickups)
+    for k, pickup in enumerate(pickups):
+        hour, row = pickup.replace(minute=0), rows[f"t{k}"]
+        later = stamped.get(hour + timedelta(hours=1))
+        assert (row.temperature_2m, row.weather_code) == stamped.get(hour, (None, None, None))[:2] == instant[f"t{k}"]
+        assert row.precipitation == (later and later[2]) == interval[f"t{k}"]
+        assert row.precipitation_interval_start == (hour if later else None)
+
+
+def test_readings_are_built_without_a_join(spark):
+    plan = enrich.hourly_readings(_january(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
 
 
 def test_last_hour_needs_next_month(spark):
@@ -104,4 +109,3 @@ def test_large_readings_are_not_broadcast(spark):
     assert enrich.bounded_broadcast(frame, enrich.MAX_BROADCAST_HOURS + 1) is frame
     assert enrich.bounded_broadcast(frame, None) is frame
     assert enrich.bounded_broadcast(frame, 10) is not frame
-    assert F is not None

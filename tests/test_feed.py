@@ -1,112 +1,77 @@
+"""Feed files written by a small builder, read back step by step."""
+
+from itertools import permutations
+
 import pytest
-from pyspark.sql import functions as F
 
 from ridecast.operators import validation
 from ridecast.sources import feed
 
-PREAMBLE = "latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation\n"
-HEADER = "time,temperature_2m (°C),weather_code (wmo code),precipitation (mm)"
-
-
-def _file(offset="-14400", body="2024-01-01T00:00,1.9,3,0.5\n", header=HEADER, newline="\n"):
-    text = PREAMBLE + f"40.7,-74.0,32.0,{offset},America/New_York,GMT-4\n\n" + header + "\n" + body
-    return text.replace("\n", newline)
-
-
-def _files(spark, *contents):
-    return spark.createDataFrame([(f"f{i}.csv", content) for i, content in enumerate(contents)], "file_path string, content string")
-
-
-def test_offset_is_applied_to_every_row(new_york):
-    rows = feed.load_weather_feed(_files(new_york, _file()))
-    validated = validation.validate_observations(rows).first()
-    assert validated.utc_offset_seconds == -14400
-    assert str(validated.time_utc) == "2024-01-01 04:00:00"
-    assert str(validated.time) == "2023-12-31 23:00:00"
-    assert validated.rejection_reasons == []
-
-
-def test_two_files_with_their_own_offsets(spark):
-    rows = feed.load_weather_feed(_files(spark, _file("-14400"), _file("-18000", newline="\r\n")))
-    got = sorted((r.file_path, str(r.time_utc)) for r in validation.validate_observations(rows).collect())
-    assert got == [("f0.csv", "2024-01-01 04:00:00"), ("f1.csv", "2024-01-01 05:00:00")]
-
-
-def test_lines_blank_tab_crlf_and_malformed(spark):
-    body = (
-        "2024-01-01T00:00,1.9,3,0.5\n"
-        "\n"
-        "   \n"
-        "\t\n"
-        "not-a-date,1.0,1,0.0\n"
-        "2024-01-01T01:00,x,3,0.5\n"
-        "2024-01-01T02:00,1.0,3,0.5,0.0\n"
-        "2024-01-01T03:00,NaN,,Inf\n"
-        "2024-01-01T04:00,2.0,x,0.1\n"
-        "2024-01-01T00:00,1.9,3,0.5\n"
-    )
-    files = _files(spark, _file(body=body, newline="\r\n"))
-    lines = feed.data_lines(files).collect()
-    assert [row.line_number for row in lines] == [5, 8, 9, 10, 11, 12, 13, 14]
-    assert lines[1].raw_weather_row == "\t"
-    parsed = {row.line_number: row for row in feed.parse_permissive(feed.data_lines(files)).collect()}
-    assert parsed[5].corrupt_record is None and parsed[5].weather_code == 3
-    assert parsed[8].corrupt_record == "\t"
-    assert parsed[9].corrupt_record is None and parsed[9].time == "not-a-date"
-    assert parsed[10].corrupt_record is not None and parsed[10].weather_code == 3
-    assert parsed[11].corrupt_record is not None
-    assert parsed[12].corrupt_record is None and parsed[12].weather_code is None
-    assert parsed[13].corrupt_record is not None and parsed[13].temperature_2m == 2.0
-    reasons = {r.raw_weather_row: r.rejection_reasons for r in validation.validate_observations(feed.load_weather_feed(files)).collect()}
-    assert reasons["not-a-date,1.0,1,0.0"] == ["invalid_weather_timestamp"]
-    assert reasons["2024-01-01T01:00,x,3,0.5"] == ["invalid_temperature", "malformed_weather_row"]
-    assert reasons["2024-01-01T02:00,1.0,3,0.5,0.0"] == ["malformed_weather_row"]
-    assert reasons["2024-01-01T03:00,NaN,,Inf"] == ["invalid_temperature", "invalid_precipitation"]
-
-
-def test_missing_or_bad_offset_rejects_the_file_rows(spark):
-    rows = feed.load_weather_feed(_files(spark, _file(offset=""), _file(offset="GMT")))
-    assert {r.utc_offset_seconds for r in rows.collect()} == {None}
-    assert {tuple(r.rejection_reasons) for r in validation.validate_observations(rows).collect()} == {
-        ("invalid_weather_timestamp",)
-    }
+FIELDS = ("time", "temperature_2m (°C)", "weather_code (wmo code)", "precipitation (mm)")
+COLUMNS = ",".join(FIELDS)
 
 
-@pytest.mark.parametrize(
-    "content",
-    [
-        _file(header="time,weather_code (wmo code),temperature_2m (°C),precipitation (mm)"),
-        _file(header="time,temperature_2m (°F),weather_code (wmo code),precipitation (mm)"),
-        _file(header="time,temperature_2m (°C),weather_code (wmo code)"),
-        PREAMBLE + "40.7,-74.0,32.0,-14400,America/New_York,GMT-4\n\n2024-01-01T00:00,1.9,3,0.5\n",
-        _file(body="2024-01-01T00:00,1.9,3,0.5\n" + HEADER + "\n"),
-    ],
-    ids=["reordered", "fahrenheit", "short", "absent", "repeated"],
-)
-def test_bad_headers_fail_the_read(spark, content):
-    files = _files(spark, _file(), content)
-    with pytest.raises(feed.FeedHeaderError):
-        feed.load_weather_feed(files)
-    failing = feed.failing_headers(files).collect()
-    assert [row.file_path for row in failing] == ["f1.csv"]
+def export(lines, offset=-18000, header=COLUMNS, end="\n"):
+    """A feed file made up for the test: two lines about the place, a blank one, the header, the lines."""
+    place = ["latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation", f"41.2,-73.5,8.0,{offset},X,Y", ""]
+    return end.join([*place, *([header] if header else []), *lines]) + end
 
 
-def test_header_check_counts(spark):
-    files = _files(spark, _file(body="2024-01-01T00:00,1.9,3,0.5\n" + HEADER + "\n"))
-    row = feed.failing_headers(files).first()
-    assert row.has_exact_header is True and row.time_line_count == 2
+def as_files(spark, contents):
+    return spark.createDataFrame(list(contents.items()), "file_path string, content string")
 
 
-def test_offsets_of_files(spark):
-    files = _files(spark, _file("-18000"), "only one line")
-    assert [r.utc_offset_seconds for r in feed.file_offsets(files).orderBy("file_path").collect()] == [-18000, None]
+@pytest.mark.parametrize("offset", [-18000, -14400, 0, 19800])
+def test_labels_are_read_at_the_offset_of_their_own_file(new_york, offset):
+    """The same label in two files names instants as far apart as their offsets, whatever the session zone."""
+    files = as_files(new_york, {"a": export(["2024-01-20T06:00,4.4,61,1.2"], 0), "b": export(["2024-01-20T06:00,4.4,61,1.2"], offset)})
+    rows = {r.file_path: r for r in validation.validate_observations(feed.load_weather_feed(files)).collect()}
+    assert (rows["a"].time_utc - rows["b"].time_utc).total_seconds() == offset
+    assert rows["b"].utc_offset_seconds == offset
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_every_written_line_is_kept_or_accounted_for(spark, end):
+    sound = [f"2024-01-21T{hour:02}:00,{hour / 2},{hour},0.{hour % 10}" for hour in range(12)]
+    spoilt = {
+        "2024-01-21T12:00,warm,1,0": ["invalid_temperature", "malformed_weather_row"],
+        "2024-01-21T13:00,3,1,0,extra": ["malformed_weather_row"],
+        "2024-01-21T14:20,3,1,0": ["weather_not_on_hour"],
+        "21 January,3,1,0": ["invalid_weather_timestamp"],
+        "2024-01-21T15:00,3,,-0.2": ["invalid_precipitation"],
+    }
+    files = as_files(spark, {"x": export([*sound[:5], "", *spoilt, "  ", *sound[5:]], end=end)})
+    assert feed.data_lines(files).count() == len(sound) + len(spoilt)
+    rows = validation.validate_observations(feed.load_weather_feed(files)).collect()
+    assert {r.raw_weather_row: r.rejection_reasons for r in rows} == spoilt | {line: [] for line in sound}
+
+
+def test_a_file_without_offset_has_no_usable_time(spark):
+    files = as_files(spark, {"none": export(["2024-01-20T06:00,1,1,0"], offset=""), "words": export(["2024-01-20T06:00,1,1,0"], offset="EST")})
+    for row in validation.validate_observations(feed.load_weather_feed(files)).collect():
+        assert row.utc_offset_seconds is None and row.rejection_reasons == ["invalid_weather_timestamp"]
+    assert [r.utc_offset_seconds for r in feed.file_offsets(as_files(spark, {"short": "one line"})).collect()] == [None]
+
+
+def test_only_the_exact_header_once_opens_a_file(spark):
+    """Any other order of the columns, any column left out, and any number of headers but one fail the gate."""
+    line = "2024-01-20T06:00,1,1,0"
+    bad = {f"order {k}": export([line], header=",".join(order)) for k, order in enumerate(permutations(FIELDS)) if order != FIELDS}
+    bad |= {f"without {name}": export([line], header=",".join(f for f in FIELDS if f != name)) for name in FIELDS}
+    bad |= {"no header": export([line], header=None), "two headers": export([line, COLUMNS, line])}
+    files = as_files(spark, bad | {"good": export([line])})
+    assert {r.file_path for r in feed.failing_headers(files).collect()} == set(bad)
+    with pytest.raises(feed.FeedHeaderError, match=str(len(bad))):
+        feed.load_weather_feed(files)
+    twice = {r.file_path: r for r in feed.failing_headers(files).collect()}["two headers"]
+    assert twice.has_exact_header and twice.time_line_count == 2
 
 
-def test_read_feed_files_from_text(spark, scratch):
+def test_files_can_be_read_as_text(spark, scratch):
     folder = scratch / "feed_text"
     folder.mkdir()
-    (folder / "a.csv").write_text(_file(), encoding="utf-8")
+    for name in ("jan.csv", "feb.csv"):
+        (folder / name).write_text(export(["2024-01-20T06:00,1,1,0"]), encoding="utf-8")
     files = feed.read_feed_files(spark, str(folder))
-    rows = feed.load_weather_feed(files).collect()
-    assert len(rows) == 1 and rows[0].file_path.endswith("a.csv")
-    assert files.select(F.col("received_at").isNotNull()).first()[0]
+    assert sorted(r.file_path.rsplit("/")[-1] for r in feed.load_weather_feed(files).collect()) == ["feb.csv", "jan.csv"]
+    assert files.where("received_at is null").isEmpty()

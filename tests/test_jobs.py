@@ -1,10 +1,15 @@
 """Whole jobs over the table folders: invariants that must hold at any scale."""
 
+import os
+import time
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ridecast.operators import checks, validation
 from ridecast.plans import batch, jobs
+from ridecast.plans.storage import job_dir
 from ridecast.sinks.quarantine import write_versioned_quarantine
 from ridecast.streaming import jobs as stream_jobs
 from support import bag
@@ -124,8 +129,101 @@ def test_streams_equal_batch(spark, tiny):
     assert bag(first) == bag(distinct.collect())
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, tiny):
-    once = bag(stream_jobs.stream_validate_trips(spark, tiny).collect())
-    again = bag(stream_jobs.stream_validate_trips(spark, tiny).collect())
-    assert once == again
-    assert bag(stream_jobs.stream_dedupe_trips(spark, tiny).collect()) == bag(jobs.scan_trips(spark, tiny).distinct().collect())
+STREAMS = {
+    "stream_validate_trips": jobs.clean_trips,
+    "stream_enrich_trips": jobs.enrich_trips,
+    "stream_summary_by_weather": jobs.summary_by_weather,
+    "stream_summary_by_hour": jobs.summary_by_hour,
+    "stream_rejection_reason_counts": jobs.rejection_reason_counts,
+    "stream_match_coverage": jobs.match_coverage,
+    "stream_quality_counts": lambda spark, tables: jobs.quality_counts(spark, tables).filter("source = 'trips'").drop("source"),
+    "stream_weather_feed_ingest": jobs.clean_observations,
+    "stream_dedupe_trips": lambda spark, tables: jobs.scan_trips(spark, tables).distinct(),
+}
+
+
+@pytest.fixture()
+def growing(spark, tiny, tmp_path):
+    """Tables whose trips and feed files come in two parts, and a function that delivers the second, dated a month back."""
+    late = []
+    for name in ("taxi_trips", "weather_feed_files"):
+        whole = spark.read.parquet(f"{tiny}/{name}.parquet").toArrow()
+        half = whole.num_rows // 2
+        (tmp_path / f"{name}.parquet").mkdir()
+        pq.write_table(whole.slice(0, half), tmp_path / f"{name}.parquet" / "first.parquet")
+        late.append((whole.slice(half), tmp_path / f"{name}.parquet" / "late.parquet"))
+
+    def deliver(*names):
+        for part, path in late:
+            if path.parent.stem in names:
+                pq.write_table(part, path)
+                month_ago = time.time() - 30 * 86400
+                os.utime(path, (month_ago, month_ago))
+
+    return str(tmp_path), deliver
+
+
+def test_restarted_streams_read_files_dated_long_ago(spark, growing):
+    """After a restart every stream has what the batch job finds, without loss or repeats."""
+    tables, deliver = growing
+    deliver("weather_feed_files")  # trips need the whole calendar
+    for name in STREAMS:
+        getattr(stream_jobs, name)(spark, tables).collect()
+    deliver("taxi_trips")
+    for name, batch_job in STREAMS.items():
+        assert bag(getattr(stream_jobs, name)(spark, tables).collect()) == bag(batch_job(spark, tables).collect()), name
+
+
+def test_feed_stream_reads_files_dated_long_ago(spark, growing):
+    tables, deliver = growing
+    first = stream_jobs.stream_weather_feed_ingest(spark, tables).count()
+    deliver("weather_feed_files")
+    both = stream_jobs.stream_weather_feed_ingest(spark, tables)
+    assert both.count() > first and bag(both.collect()) == bag(jobs.clean_observations(spark, tables).collect())
+
+
+def test_second_run_sees_new_trips_and_leaves_no_cache(spark, growing):
+    tables, deliver = growing
+    deliver("weather_feed_files")
+    jobs.trip_weather_run(spark, tables).collect()
+    deliver("taxi_trips")
+    summary = jobs.trip_weather_run(spark, tables).collect()
+    assert bag(summary) == bag(jobs.summary_by_weather(spark, tables).collect())
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    reports = f"{job_dir(spark, 'trip_weather_run', tables)}/reports"
+    assert bag(spark.read.parquet(f"{reports}/by_hour").collect()) == bag(jobs.summary_by_hour(spark, tables).collect())
+    assert bag(spark.read.parquet(f"{reports}/coverage").collect()) == bag(jobs.match_coverage(spark, tables).collect())
+    assert bag(spark.read.parquet(f"{reports}/quality").collect()) == bag(jobs.quality_counts(spark, tables).collect())
+
+
+def test_a_run_without_rejects_empties_its_own_version(spark, tiny, scratch):
+    rejected = validation.rejected_trips(spark.read.parquet(f"{tiny}/taxi_trips.parquet"))
+    root = str(scratch / "emptied")
+    kept = write_versioned_quarantine(rejected, root, "monday/1").count()
+    write_versioned_quarantine(rejected, root, "tuesday")
+    assert write_versioned_quarantine(rejected.where("false"), root, "tuesday").count() == 0
+    assert {r.run_id: r["count"] for r in spark.read.parquet(root).groupBy("run_id").count().collect()} == {"monday/1": kept}
+
+
+def test_quarantines_hold_what_the_jobs_reject(spark, growing):
+    """Returned and written rows divide the input, and a second run over more trips replaces the first."""
+    tables, deliver = growing
+    deliver("weather_feed_files")
+    for _ in range(2):
+        trips = jobs.validate_and_quarantine_trips(spark, tables)
+        written = spark.read.parquet(f"{job_dir(spark, 'validate_and_quarantine_trips', tables)}/rejected_trips")
+        assert bag(trips.collect()) == bag(jobs.clean_trips(spark, tables).collect())
+        assert bag(written.collect()) == bag(jobs.rejected_rows(spark, tables).collect())
+        assert bag(jobs.quarantine_sink(spark, tables).collect()) == bag(written.collect())
+        deliver("taxi_trips")
+    accepted = jobs.validate_and_quarantine_observations(spark, tables)
+    refused = spark.read.parquet(f"{job_dir(spark, 'validate_and_quarantine_observations', tables)}/rejected_observations")
+    assert accepted.count() + refused.count() == jobs.load_weather_feed(spark, tables).count()
+    assert refused.where("size(rejection_reasons) = 0").isEmpty()
+
+
+def test_backfill_enriches_or_quarantines_every_text_trip(spark, tiny):
+    enriched = jobs.text_trip_backfill(spark, tiny)
+    refused = spark.read.parquet(f"{job_dir(spark, 'text_trip_backfill', tiny)}/rejected_text_trips")
+    assert enriched.count() == jobs.clean_text_trips(spark, tiny).count()
+    assert enriched.count() + refused.count() == spark.read.parquet(f"{tiny}/taxi_trips_text.parquet").count()

@@ -1,25 +1,29 @@
 import math
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import functions as F
+import pytest
 
 from ridecast.config import Period, TripLimits
 from ridecast.operators import duplicates, reports, validation
 from support import bag
 
 
-def test_summary_by_weather_classes(spark):
-    rows = [(datetime(2024, 1, 1, 10), 1.0, 10.0, None), (datetime(2024, 1, 1, 11), 2.0, 20.0, 0.0),
-            (datetime(2024, 1, 1, 12), 3.0, 30.0, 0.5), (datetime(2024, 1, 1, 13), 5.0, 50.0, 2.0)]
-    frame = spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, trip_distance double, total_amount double, precipitation double")
-    got = [tuple(r) for r in reports.summary_by_weather(frame).collect()]
-    assert got == [("No precipitation", 1, 20.0, 2.0), ("Precipitation", 2, 40.0, 4.0), ("Unknown", 1, 10.0, 1.0)]
-
-
-def test_summary_by_hour_uses_the_local_wall_clock(new_york):
-    rows = [(datetime(2024, 1, 1, 0, 0),), (datetime(2024, 1, 2, 0, 30),), (datetime(2024, 1, 1, 23, 59),), (datetime(2024, 1, 1, 18, 0),)]
-    frame = new_york.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz")
-    assert [tuple(r) for r in reports.summary_by_hour(frame).collect()] == [(0, 2), (18, 1), (23, 1)]
+def test_summaries_match_sums_in_python(new_york):
+    """Sixty trips over three nights; both summaries use the wall clock as it is written, whatever the session zone."""
+    rain = [None, 0.0, 0.25, 0.0, 6.0]
+    trips = [(datetime(2024, 1, 25 + k % 3, 7 * k % 24, k % 60), 1.0 + k, 8.0 + 3 * k, rain[k % 5]) for k in range(60)]
+    frame = new_york.createDataFrame(trips, "tpep_pickup_datetime timestamp_ntz, trip_distance double, total_amount double, precipitation double")
+    classes = {"Unknown": [], "No precipitation": [], "Precipitation": []}
+    for trip in trips:
+        classes["Unknown" if trip[3] is None else "Precipitation" if trip[3] else "No precipitation"].append(trip)
+    for row in reports.summary_by_weather(frame).collect():
+        group = classes.pop(row.weather_category)
+        assert row.trip_count == len(group)
+        assert row.average_total_amount == pytest.approx(sum(t[2] for t in group) / len(group), abs=0.006)
+        assert row.average_trip_distance == pytest.approx(sum(t[1] for t in group) / len(group), abs=0.006)
+    assert not classes
+    assert dict(map(tuple, reports.summary_by_hour(frame).collect())) == Counter(trip[0].hour for trip in trips)
 
 
 def test_peak_and_trough_list_ties(spark):
@@ -80,4 +84,3 @@ def test_resend_conflicts_and_merge(spark):
     merged = {r.time_utc: r for r in duplicates.merge_resent_observations(obs).collect()}
     assert merged[h].file_path == "resend_a.csv" and merged[h].reading_count == 3
     assert merged[datetime(2024, 1, 1, 11)].reading_count == 1
-    assert F is not None

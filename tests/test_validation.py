@@ -1,5 +1,9 @@
+"""Validation held against a plain-Python reading of the rules, over a grid of values around every limit."""
+
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,147 +13,112 @@ from ridecast.operators import validation
 from ridecast.sources.trips import MissingColumnError
 from support import bag
 
-TRIP_SCHEMA = (
-    "id string, tpep_pickup_datetime string, tpep_dropoff_datetime string, "
+SCHEMA = (
+    "id int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
     "passenger_count double, trip_distance double, total_amount double"
 )
-BASE = ("2024-01-01 10:00:00", "2024-01-01 11:00:00", 1.0, 10.0, 20.0)
-
-# (id, change to the one-hour base trip, expected reasons in rule order)
-CASES = [
-    ("ok", {}, []),
-    ("null_passengers", {"passengers": None}, []),
-    ("zero_passengers_zero_amount", {"passengers": 0.0, "amount": 0.0}, []),
-    ("before_period", {"pickup": "2023-12-31 23:59:59", "dropoff": "2024-01-01 00:30:00"}, ["pickup_outside_analysis_period"]),
-    ("at_end", {"pickup": "2024-02-01 00:00:00", "dropoff": "2024-02-01 01:00:00"}, ["pickup_outside_analysis_period"]),
-    ("first_instant", {"pickup": "2024-01-01 00:00:00", "dropoff": "2024-01-01 01:00:00"}, []),
-    ("february_dropoff", {"pickup": "2024-01-31 23:30:00", "dropoff": "2024-02-01 00:10:00"}, []),
-    ("jan_32", {"pickup": "2024-01-32 10:00:00"}, ["invalid_pickup_timestamp"]),
-    ("null_pickup", {"pickup": None}, ["invalid_pickup_timestamp"]),
-    ("bad_dropoff", {"dropoff": "invalid"}, ["invalid_dropoff_timestamp"]),
-    ("same_time", {"dropoff": "2024-01-01 10:00:00"}, ["non_positive_duration"]),
-    ("backwards", {"dropoff": "2024-01-01 09:00:00"}, ["non_positive_duration"]),
-    ("day_plus_hour", {"dropoff": "2024-01-02 11:00:00", "distance": 10.0}, ["excessive_duration"]),
-    ("exactly_24h", {"dropoff": "2024-01-02 10:00:00"}, []),
-    ("far", {"dropoff": "2024-01-01 13:00:00", "distance": 201.0}, ["excessive_distance"]),
-    ("at_distance_limit", {"dropoff": "2024-01-01 12:00:00", "distance": 200.0}, []),
-    ("fast", {"distance": 101.0}, ["excessive_speed"]),
-    ("at_speed_limit", {"distance": 100.0}, []),
-    ("nan_distance", {"distance": math.nan}, ["invalid_trip_distance"]),
-    ("inf_distance", {"distance": math.inf}, ["invalid_trip_distance"]),
-    ("zero_distance", {"distance": 0.0}, ["invalid_trip_distance"]),
-    ("nan_amount", {"amount": math.nan}, ["invalid_total_amount"]),
-    ("inf_amount", {"amount": -math.inf}, ["invalid_total_amount"]),
-    ("negative_amount", {"amount": -1.0}, ["invalid_total_amount"]),
-    ("negative_passengers", {"passengers": -1.0}, ["invalid_passenger_count"]),
-    ("nan_passengers", {"passengers": math.nan}, ["invalid_passenger_count"]),
-    (
-        "everything",
-        {"pickup": "2023-06-01 10:00:00", "dropoff": "2023-06-01 09:00:00", "distance": math.nan, "amount": -5.0, "passengers": -2.0},
-        ["pickup_outside_analysis_period", "non_positive_duration", "invalid_trip_distance", "invalid_total_amount", "invalid_passenger_count"],
-    ),
-    ("all_null_times", {"pickup": None, "dropoff": None}, ["invalid_pickup_timestamp", "invalid_dropoff_timestamp"]),
-]
-
-
-def _row(case_id, change):
-    pickup, dropoff, passengers, distance, amount = BASE
-    return (
-        case_id,
-        change.get("pickup", pickup),
-        change.get("dropoff", dropoff),
-        change.get("passengers", passengers),
-        change.get("distance", distance),
-        change.get("amount", amount),
-    )
-
-
-@pytest.fixture()
+WEEK = Period("2024-03-04", "2024-03-12")  # holds the spring clock change of 10 March
+TIGHT = TripLimits(max_distance_miles=30.0, max_duration_hours=3.0, max_speed_mph=45.0)
+NEW_YORK = ZoneInfo("America/New_York")
+
+
+def broken_rules(pickup, dropoff, passengers, distance, amount):
+    """The rules in words: null passes every test but those for missing times, distance and amount."""
+    def finite(x):
+        return x is not None and math.isfinite(x)
+
+    broken = ["invalid_pickup_timestamp"] if pickup is None else []
+    broken += ["invalid_dropoff_timestamp"] if dropoff is None else []
+    if pickup and not datetime(2024, 3, 4) <= pickup < datetime(2024, 3, 12):
+        broken.append("pickup_outside_analysis_period")
+    hours = None
+    if pickup and dropoff:
+        hours = (dropoff.replace(tzinfo=NEW_YORK).timestamp() - pickup.replace(tzinfo=NEW_YORK).timestamp()) / 3600
+        broken += ["non_positive_duration"] if hours <= 0 else ["excessive_duration"] if hours > 3 else []
+    if not finite(distance) or distance <= 0:
+        broken.append("invalid_trip_distance")
+    if finite(distance) and distance > 30:
+        broken.append("excessive_distance")
+    if finite(distance) and hours and hours > 0 and distance / hours > 45:
+        broken.append("excessive_speed")
+    if not finite(amount) or amount < 0:
+        broken.append("invalid_total_amount")
+    if passengers is not None and not (math.isfinite(passengers) and passengers >= 0):
+        broken.append("invalid_passenger_count")
+    return broken
+
+
+def grid():
+    """Trips around each limit: period ends, the clock change, duration, distance, speed and odd numbers."""
+    pickups = [None, *(datetime(2024, 3, day, hour, 40) for day, hour in ((3, 23), (4, 0), (10, 1), (11, 23), (12, 0)))]
+    lengths = [None, timedelta(minutes=-5), timedelta(0), timedelta(minutes=40), timedelta(hours=3), timedelta(hours=4, seconds=1)]
+    numbers = [(2.0, 30.0, 0.0), (None, 30.5, 12.5), (0.0, 0.0, -0.01), (-2.0, math.nan, math.inf), (math.nan, -math.inf, None)]
+    for pickup, length, (passengers, distance, amount) in product(pickups, lengths, numbers):
+        dropoff = None if length is None else (pickup or datetime(2024, 3, 5)) + length
+        yield pickup, dropoff, passengers, distance, amount
+
+
+@pytest.fixture(scope="module")
 def trips(spark):
-    return spark.createDataFrame([_row(case_id, change) for case_id, change, _ in CASES], TRIP_SCHEMA)
+    return spark.createDataFrame([(k, *values) for k, values in enumerate(grid())], SCHEMA)
 
 
-def test_every_rule_in_order(trips):
-    got = {row.id: row.rejection_reasons for row in validation.validate_trips(trips).collect()}
-    assert got == {case_id: expected for case_id, _, expected in CASES}
+def test_rules_match_their_reading_in_python(trips):
+    got = {r.id: r.rejection_reasons for r in validation.validate_trips(trips, WEEK, TIGHT).collect()}
+    expected = {k: broken_rules(*values) for k, values in enumerate(grid())}
+    assert got == expected
+    assert {rule for rules in expected.values() for rule in rules} == set(validation.TRIP_REASONS)
 
 
-def test_validation_keeps_rows_and_raw_values(trips):
-    validated = validation.validate_trips(trips)
-    assert validated.count() == trips.count()
-    row = validated.filter(F.col("id") == "jan_32").first()
-    assert row.raw_pickup_datetime == "2024-01-32 10:00:00" and row.tpep_pickup_datetime is None
-    ok = validated.filter(F.col("id") == "ok").first()
-    assert ok.trip_duration_seconds == 3600.0 and ok.average_speed_mph == 10.0
-    assert ok.pickup_utc == datetime(2024, 1, 1, 15, 0)
+def test_a_trip_over_the_clock_change_is_an_hour_shorter(spark):
+    row = (1, datetime(2024, 3, 10, 0, 30), datetime(2024, 3, 10, 4, 30), 1.0, 90.0, 50.0)
+    trip = validation.validate_trips(spark.createDataFrame([row], SCHEMA), WEEK).first()
+    assert (trip.trip_duration_seconds, trip.average_speed_mph, trip.rejection_reasons) == (3 * 3600.0, 30.0, [])
+    assert trip.raw_pickup_datetime == row[1] and trip.pickup_utc == datetime(2024, 3, 10, 5, 30)
 
 
-def test_fast_paths_match_the_tagged_table(trips):
-    validated = validation.validate_trips(trips)
-    assert bag(validation.accepted_trips(trips).collect()) == bag(validation.clean_trips(validated).collect())
-    assert bag(validation.rejected_trips(trips).collect()) == bag(validation.rejected_rows(validated).collect())
-    for reason in validation.TRIP_REASONS + ("no_such_reason",):
-        fast = validation.rejected_trips(trips, reason=reason).collect()
-        assert bag(fast) == bag(validation.rejected_rows(validated, reason).collect())
-    assert validation.accepted_trips(trips).schema == validation.validate_trips(trips).schema
+def test_split_tables_equal_the_tagged_one(trips):
+    tagged = validation.validate_trips(trips, WEEK, TIGHT)
+    accepted, rejected = validation.accepted_trips(trips, WEEK, TIGHT), validation.rejected_trips(trips, WEEK, TIGHT)
+    assert bag(accepted.collect()) == bag(validation.clean_trips(tagged).collect())
+    assert bag(rejected.collect()) == bag(validation.rejected_rows(tagged).collect())
+    assert accepted.schema == tagged.schema
+    for reason in (*validation.TRIP_REASONS, "unheard_of"):
+        some = validation.rejected_trips(trips, WEEK, TIGHT, reason=reason)
+        assert bag(some.collect()) == bag(validation.rejected_rows(tagged, reason).collect())
 
 
-def test_custom_settings_widen_the_rules(spark):
-    row = ("wide", "2024-02-10 10:00:00", "2024-02-11 11:00:00", 1.0, 300.0, 20.0)
-    frame = spark.createDataFrame([row], TRIP_SCHEMA)
-    assert validation.validate_trips(frame).first().rejection_reasons == [
-        "pickup_outside_analysis_period",
-        "excessive_duration",
-        "excessive_distance",
-    ]
-    wide = validation.validate_trips(frame, Period("2024-02-01", "2024-03-01"), TripLimits(400.0, 48.0, 100.0))
-    assert wide.first().rejection_reasons == []
+@pytest.mark.parametrize("split", [validation.accepted_trips, validation.rejected_trips])
+def test_each_time_is_converted_once(trips, split):
+    plan = split(trips, WEEK, TIGHT)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("convert_timezone") == 2
 
 
-def test_timestamp_input_is_an_instant(new_york):
+def test_zoned_timestamps_are_instants(new_york):
+    instant = F.timestamp_seconds(F.lit(1709830800))  # 2024-03-07 17:00 UTC
     frame = new_york.range(1).select(
-        F.lit("2024-01-01T15:00:00Z").cast("timestamp").alias("tpep_pickup_datetime"),
-        F.lit("2024-01-01T16:00:00Z").cast("timestamp").alias("tpep_dropoff_datetime"),
-        F.lit(1.0).alias("passenger_count"),
-        F.lit(5.0).alias("trip_distance"),
-        F.lit(10.0).alias("total_amount"),
+        instant.alias("tpep_pickup_datetime"), (instant + F.expr("interval 20 minutes")).alias("tpep_dropoff_datetime"),
+        F.lit(2.0).alias("passenger_count"), F.lit(3.0).alias("trip_distance"), F.lit(18.0).alias("total_amount"),
     )
-    row = validation.validate_trips(frame).first()
-    assert row.tpep_pickup_datetime == datetime(2024, 1, 1, 10, 0)
-    assert row.pickup_utc == datetime(2024, 1, 1, 15, 0)
-    assert row.rejection_reasons == []
-
-
-def test_missing_required_column(spark):
-    frame = spark.createDataFrame([("2024-01-01 10:00:00",)], "tpep_pickup_datetime string")
-    with pytest.raises(MissingColumnError):
-        validation.validate_trips(frame)
-
-
-OBS_SCHEMA = "id string, time string, temperature_2m double, precipitation double"
-OBS_CASES = [
-    ("t", "2024-01-01T10:00", 1.0, 0.0, []),
-    ("seconds", "2024-01-01T10:00:00", -10.0, 0.0, []),
-    ("fraction", "2024-01-01 10:00:00.000000", 1.0, 0.5, []),
-    ("feb30", "2024-02-30T10:00", 1.0, 0.0, ["invalid_weather_timestamp"]),
-    ("text", "soon", 1.0, 0.0, ["invalid_weather_timestamp"]),
-    ("null_time", None, 1.0, 0.0, ["invalid_weather_timestamp"]),
-    ("junk", "2024-01-01T10:00 x", 1.0, 0.0, ["invalid_weather_timestamp"]),
-    ("half_hour", "2024-01-01T15:30", 1.0, 0.0, ["weather_not_on_hour"]),
-    ("nan_temp", "2024-01-01T10:00", math.nan, 0.0, ["invalid_temperature"]),
-    ("inf_temp", "2024-01-01T10:00", math.inf, 0.0, ["invalid_temperature"]),
-    ("null_temp", "2024-01-01T10:00", None, 0.0, ["invalid_temperature"]),
-    ("nan_rain", "2024-01-01T10:00", 1.0, math.nan, ["invalid_precipitation"]),
-    ("inf_rain", "2024-01-01T10:00", 1.0, math.inf, ["invalid_precipitation"]),
-    ("negative_rain", "2024-01-01T10:00", 1.0, -1.0, ["invalid_precipitation"]),
-    ("null_rain", "2024-01-01T10:00", 1.0, None, ["invalid_precipitation"]),
-    ("all", "2024-01-01T10:30", None, -1.0, ["weather_not_on_hour", "invalid_temperature", "invalid_precipitation"]),
-]
-
-
-def test_observation_rules(spark):
-    frame = spark.createDataFrame([case[:4] for case in OBS_CASES], OBS_SCHEMA)
-    got = {row.id: row.rejection_reasons for row in validation.validate_observations(frame).collect()}
-    assert got == {case[0]: case[4] for case in OBS_CASES}
-    accepted = validation.clean_observations(validation.validate_observations(frame))
-    assert sorted(row.id for row in accepted.collect()) == ["fraction", "seconds", "t"]
+    trip = validation.validate_trips(frame, WEEK).first()
+    assert (trip.tpep_pickup_datetime, trip.pickup_utc) == (datetime(2024, 3, 7, 12), datetime(2024, 3, 7, 17))
+
+
+def test_a_table_without_needed_columns_is_refused(trips):
+    for column in ("tpep_dropoff_datetime", "trip_distance", "total_amount"):
+        with pytest.raises(MissingColumnError):
+            validation.validate_trips(trips.drop(column))
+
+
+def test_observations_break_each_rule_on_its_own_and_together(spark):
+    """Every combination of sound and spoilt fields reports exactly the spoilt ones."""
+    times = {"2024-03-08T21:00": None, "2024-03-08 21:00:00": None, "2024-03-08T21:45": "weather_not_on_hour", "2024-13-08T21:00": "invalid_weather_timestamp"}
+    warmth = {-3.5: None, None: "invalid_temperature", math.inf: "invalid_temperature"}
+    rain = {0.0: None, 7.25: None, -0.1: "invalid_precipitation", None: "invalid_precipitation", math.inf: "invalid_precipitation"}
+    cases = list(product(times.items(), warmth.items(), rain.items()))
+    rows = [(k, *(value for value, _ in case)) for k, case in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "id int, time string, temperature_2m double, precipitation double")
+    tagged = validation.validate_observations(frame)
+    got = {r.id: r.rejection_reasons for r in tagged.collect()}
+    assert got == {k: [reason for _, reason in case if reason] for k, case in enumerate(cases)}
+    assert validation.clean_observations(tagged).count() == sum(not reasons for reasons in got.values())
