@@ -78,3 +78,19 @@ def merge_resent_observations(accepted_obs: DataFrame) -> DataFrame:
         "_chosen.received_at",
         "reading_count",
     )
+
+
+def latest_observations(accepted_obs: DataFrame) -> DataFrame:
+    """Per instant the observation of the file received last, with all its values, nulls included.
+
+    ``reading_count`` tells how many observations that arrival holds for the
+    instant; above 1 the choice is ambiguous.  Input rows need ``received_at``.
+    """
+    value = F.struct("temperature_2m", "weather_code", "precipitation")
+    arrivals = accepted_obs.groupBy("time_utc", "received_at").agg(
+        F.min(value).alias("value"), F.count(F.lit(1)).alias("reading_count")
+    )
+    latest = arrivals.groupBy("time_utc").agg(
+        F.max_by(F.struct("value", "reading_count"), F.struct("received_at")).alias("latest")
+    )
+    return latest.select("time_utc", "latest.value.*", "latest.reading_count")

@@ -7,7 +7,7 @@ hours and the hourly readings, both sized by the period, not by the trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from ridecast.config import Period
 from ridecast.functions.times import floor_hour
 from ridecast.operators.checks import period_hours, require_unique_hours
 from ridecast.operators.enrich import bounded_broadcast, hourly_readings
-from ridecast.operators.reports import weather_category
+from ridecast.operators.reports import DRY, WET, weather_category
 
 
 def trips_per_hour(accepted_trips: DataFrame) -> DataFrame:
@@ -71,11 +71,16 @@ def trips_per_wet_dry_hour(series: DataFrame) -> DataFrame:
     return _rates(series, ["weather_category"]).orderBy("weather_category")
 
 
+def day_type() -> Column:
+    """'weekend' or 'weekday' of an hour of the series."""
+    weekend = F.dayofweek(F.to_date("hour_local")).isin(1, 7)
+    return F.when(weekend, F.lit("weekend")).otherwise(F.lit("weekday"))
+
+
 def wet_dry_rates_by_hour_of_day(series: DataFrame) -> DataFrame:
     """Trips per hour by weather class within each local hour of day and weekday/weekend."""
-    weekend = F.dayofweek(F.to_date("hour_local")).isin(1, 7)
     keyed = series.select(
-        F.when(weekend, F.lit("weekend")).otherwise(F.lit("weekday")).alias("day_type"),
+        day_type().alias("day_type"),
         F.hour("hour_local").cast(T.IntegerType()).alias("hour_of_day"),
         "weather_category",
         "trip_count",
@@ -83,3 +88,69 @@ def wet_dry_rates_by_hour_of_day(series: DataFrame) -> DataFrame:
     return _rates(keyed, ["day_type", "hour_of_day", "weather_category"]).orderBy(
         "day_type", "hour_of_day", "weather_category"
     )
+
+
+def adjusted_weather_effect(series: DataFrame) -> DataFrame:
+    """Per month, demand in wet hours against dry hours of the same day type and hour of day.
+
+    Rain falls at some hours more than at others, so plain means would mix the
+    weather with the time of day.  Wet and dry rates are taken within each group
+    of like hours that has both, then averaged with the group's hours as weight.
+    Columns: month_start, compared_hour_count, wet_trips_per_hour,
+    dry_trips_per_hour and wet_dry_ratio (null when dry hours have no trips).
+    """
+    wet, dry = F.col("weather_category") == WET, F.col("weather_category") == DRY
+    groups = (
+        series.filter(wet | dry)
+        .groupBy(
+            F.trunc(F.to_date("hour_local"), "month").alias("month_start"), day_type().alias("day_type"), F.hour("hour_local").alias("hour")
+        )
+        .agg(
+            F.count(F.lit(1)).alias("hours"),
+            F.avg(F.when(wet, F.col("trip_count"))).alias("wet_rate"),
+            F.avg(F.when(dry, F.col("trip_count"))).alias("dry_rate"),
+        )
+        .filter(F.col("wet_rate").isNotNull() & F.col("dry_rate").isNotNull())
+    )
+    months = groups.groupBy("month_start").agg(
+        F.sum("hours").alias("compared_hour_count"),
+        (F.sum(F.col("hours") * F.col("wet_rate")) / F.sum("hours")).alias("wet_trips_per_hour"),
+        (F.sum(F.col("hours") * F.col("dry_rate")) / F.sum("hours")).alias("dry_trips_per_hour"),
+    )
+    return months.withColumn("wet_dry_ratio", F.try_divide("wet_trips_per_hour", "dry_trips_per_hour"))
+
+
+def zone_supply_balance(accepted_trips: DataFrame, period: Period) -> DataFrame:
+    """Pickups against dropoffs per taxi zone, weekday (1 Monday to 7 Sunday) and hour of day.
+
+    Each trip takes a taxi from its pickup zone and brings one to its dropoff
+    zone.  Rates are per hour of the period on that weekday and hour, with or
+    without trips; ``surplus_per_hour`` is negative where taxis run short.
+    Dropoffs after the period do not count.  Weekdays and hours come from the
+    period's calendar, so trips need no time zone conversion.
+    """
+    calendar = period_hours(accepted_trips.sparkSession, period).select(
+        "hour_utc",
+        (F.weekday("hour_local") + 1).alias("day_of_week"),
+        F.hour("hour_local").alias("hour_of_day"),
+    )
+    slots = calendar.groupBy("day_of_week", "hour_of_day").agg(F.count(F.lit(1)).alias("hour_count"))
+    pickup = F.struct(F.col("pu_location_id").alias("zone_id"), F.col("pickup_utc").alias("at"), F.lit(1).alias("pickup"))
+    dropoff = F.struct(F.col("do_location_id").alias("zone_id"), F.col("dropoff_utc").alias("at"), F.lit(0).alias("pickup"))
+    events = accepted_trips.select(F.inline(F.array(pickup, dropoff))).withColumn("hour_utc", floor_hour("at"))
+    counts = (
+        events.join(calendar, "hour_utc")
+        .groupBy("zone_id", "day_of_week", "hour_of_day")
+        .agg(F.sum("pickup").alias("pickup_count"), F.sum(1 - F.col("pickup")).alias("dropoff_count"))
+    )
+    return counts.join(slots, ["day_of_week", "hour_of_day"]).select(
+        "zone_id",
+        "day_of_week",
+        "hour_of_day",
+        "hour_count",
+        "pickup_count",
+        "dropoff_count",
+        (F.col("pickup_count") / F.col("hour_count")).alias("pickups_per_hour"),
+        (F.col("dropoff_count") / F.col("hour_count")).alias("dropoffs_per_hour"),
+        ((F.col("dropoff_count") - F.col("pickup_count")) / F.col("hour_count")).alias("surplus_per_hour"),
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecast.functions.rules import REASONS_COLUMN, passes_all
-from ridecast.operators.validation import OUT_OF_PERIOD
+from ridecast.config import Period, TripLimits
+from ridecast.functions.rules import REASONS_COLUMN, is_finite, passes_all
+from ridecast.operators.validation import INVALID_AMOUNT, OUT_OF_PERIOD, passing_trips, trip_rules
 
 # Precipitation classes.
 UNKNOWN = "Unknown"
@@ -164,3 +165,22 @@ def peak_and_trough_hours(by_hour: DataFrame) -> DataFrame:
     busiest = ranked.filter(F.col("trip_count") == F.col("_most")).select(F.lit("busiest").alias("rank_kind"), "pickup_hour_of_day", "trip_count")
     quietest = ranked.filter(F.col("trip_count") == F.col("_least")).select(F.lit("quietest").alias("rank_kind"), "pickup_hour_of_day", "trip_count")
     return busiest.unionByName(quietest).orderBy("rank_kind", "pickup_hour_of_day")
+
+
+def daily_revenue_and_refunds(trips: DataFrame, period: Period, limits: TripLimits) -> DataFrame:
+    """Charged, refunded and net amounts per local pickup date.
+
+    A refund is a trip with a negative amount and no other fault; validation
+    rejects it, yet it lowers the day's revenue.  Refunds belong to their own
+    row's date and are not matched to the trips that they reverse.
+    """
+    rules = [(name, failed) for name, failed in trip_rules(period, limits) if name != INVALID_AMOUNT]
+    amount = F.col("total_amount")
+    paid = passing_trips(trips, period, rules).filter(is_finite(amount))
+    days = paid.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
+        _count_if(amount >= 0).alias("charge_count"),
+        F.sum(F.when(amount >= 0, amount).otherwise(0.0)).alias("charged_amount"),
+        _count_if(amount < 0).alias("refund_count"),
+        F.sum(F.when(amount < 0, amount).otherwise(0.0)).alias("refunded_amount"),
+    )
+    return days.withColumn("net_amount", F.col("charged_amount") + F.col("refunded_amount"))

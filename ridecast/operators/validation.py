@@ -164,6 +164,16 @@ def validate_trips(
     return tag_rejections(measured_trips(trips, period), trip_rules(period, limits))
 
 
+def passing_trips(trips: DataFrame, period: Period, rules: list[Rule]) -> DataFrame:
+    """The measured trips of the period that pass every one of ``rules``."""
+    # Implied by the trip rules, but stated as a plain range on the pickup column
+    # so that, for zone-less timestamp input, the scan skips files and row groups
+    # outside the period.
+    pickup = F.col(PICKUP)
+    in_period = pickup.isNotNull() & (pickup >= local_midnight(period.start)) & (pickup < local_midnight(period.end))
+    return measured_trips(trips, period).filter(in_period & passes_all(rules))
+
+
 def accepted_trips(
     trips: DataFrame,
     period: Period | None = None,
@@ -176,13 +186,7 @@ def accepted_trips(
     """
     period = period or Period()
     limits = limits or TripLimits()
-    measured = measured_trips(trips, period)
-    # Implied by the rules, but stated as a plain range on the pickup column so
-    # that, for zone-less timestamp input, the scan skips files and row groups
-    # outside the period.
-    pickup = F.col(PICKUP)
-    in_period = pickup.isNotNull() & (pickup >= local_midnight(period.start)) & (pickup < local_midnight(period.end))
-    return measured.filter(in_period & passes_all(trip_rules(period, limits))).withColumn(REASONS_COLUMN, empty_reasons())
+    return passing_trips(trips, period, trip_rules(period, limits)).withColumn(REASONS_COLUMN, empty_reasons())
 
 
 def rejected_trips(
@@ -208,6 +212,12 @@ def rejected_trips(
     return measured.filter(failing).withColumn(REASONS_COLUMN, failed_rules(rules))
 
 
+def unvalidated_trips(validated: DataFrame) -> DataFrame:
+    """Validated trips as they were before validation: source columns with their original time values."""
+    raw = {PICKUP: "raw_pickup_datetime", DROPOFF: "raw_dropoff_datetime"}
+    return validated.select(*[F.col(raw.get(name, name)).alias(name) for name in source_columns(validated)])
+
+
 def clean_trips(validated: DataFrame) -> DataFrame:
     """Trips that break no rule."""
     return validated.filter(is_accepted())

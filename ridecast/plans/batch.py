@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecast.config import Period, TripLimits
 from ridecast.functions.rules import REASONS_COLUMN
-from ridecast.operators import checks, enrich, reports, validation
+from ridecast.operators import checks, duplicates, enrich, reports, validation
+from ridecast.sinks.dated import read_dates, replace_dates
 from ridecast.sinks.quarantine import overwrite_quarantine
 from ridecast.sources import feed
 
@@ -171,6 +172,81 @@ def trip_weather_run(
     return RunResult(summary, by_hour, quality, trip_reasons, obs_reasons, coverage)
 
 
+def report_table(result: RunResult) -> DataFrame:
+    """All figures of a run but the weather summary, as rows of report, source, item and value."""
+
+    def figures(frame: DataFrame, report: str, source: Column, item: Column, value: str) -> DataFrame:
+        return frame.select(F.lit(report).alias("report"), source.alias("source"), item.alias("item"), F.col(value).cast("double").alias("value"))
+
+    def unpivoted(frame: DataFrame, keys: list[str]) -> DataFrame:
+        names = [name for name in frame.columns if name not in keys]
+        return frame.select(*keys, *[F.col(name).cast("double") for name in names]).unpivot(keys, names, "item", "value")
+
+    trips, observations = F.lit("trips"), F.lit("observations")
+    quality = unpivoted(result.quality, ["source"]).filter("value IS NOT NULL")
+    return (
+        figures(quality, "quality", F.col("source"), F.col("item"), "value")
+        .unionByName(figures(result.trip_reasons, "reasons", trips, F.col("reason"), "count"))
+        .unionByName(figures(result.observation_reasons, "reasons", observations, F.col("reason"), "count"))
+        .unionByName(figures(unpivoted(result.coverage, []), "coverage", trips, F.col("item"), "value"))
+        .unionByName(figures(result.by_hour, "hours", trips, F.col("pickup_hour_of_day").cast("string"), "trip_count"))
+    )
+
+
+def publish_enriched_trips(
+    trips: DataFrame, feed_files: DataFrame, path: str, period: Period | None = None, limits: TripLimits | None = None
+) -> DataFrame:
+    """Replace the period's dates in the lasting table of enriched trips at ``path``; return them read back.
+
+    All gates of the whole run come before the first write, so a stopped run
+    leaves the table as it was.
+    """
+    period = period or Period()
+    accepted_obs = validation.clean_observations(
+        validation.validate_observations(feed.load_weather_feed(feed_files), period.zone)
+    )
+    checks.require_full_calendar(accepted_obs, period)
+    hours = checks.require_unique_hours(accepted_obs)
+    enriched = enrich.enrich_trips(validation.accepted_trips(trips, period, limits), accepted_obs, hours=hours)
+    dated = enriched.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    replace_dates(dated, path, "pickup_date", period)
+    return read_dates(dated, path, "pickup_date", period)
+
+
+def replay_quarantined_trips(
+    spark: SparkSession, quarantine: str, work: str, period: Period, limits: TripLimits
+) -> DataFrame:
+    """Validate quarantined trips again; release those that now pass and keep the rest with fresh reasons.
+
+    Both parts are complete under ``work``, a new folder, before the quarantine
+    is overwritten, so a failure in between loses no trip.
+    """
+    trips = validation.unvalidated_trips(spark.read.parquet(quarantine))
+    released = overwrite_quarantine(validation.accepted_trips(trips, period, limits), f"{work}/released")
+    kept = overwrite_quarantine(validation.rejected_trips(trips, period, limits), f"{work}/kept")
+    overwrite_quarantine(kept, quarantine)
+    return released
+
+
+def enrich_trips_with_merged_feed(
+    trips: DataFrame, feed_files: DataFrame, resent_files: DataFrame, period: Period, limits: TripLimits | None = None
+) -> DataFrame:
+    """Accepted trips with hourly weather in which resent hours replace the original ones.
+
+    A main file with a bad header fails the job, a resent one is left out.  Of
+    the accepted observations of an hour those received last count; the job
+    fails when that leaves more than one.
+    """
+    main = feed.load_weather_feed(feed_files, keep=("received_at",))
+    accepted = validation.clean_observations(validation.validate_observations(main, period.zone))
+    resent = accepted_from_passing_files(resent_files, period.zone, keep=("received_at",))
+    merged = duplicates.latest_observations(accepted.unionByName(resent))
+    hours, most = merged.agg(F.count(F.lit(1)), F.max("reading_count")).first()
+    if most and most > 1:
+        raise checks.DuplicateHourError(f"After merging, an hour still has {most} observations received at the same time.")
+    return enrich.enrich_trips(validation.accepted_trips(trips, period, limits), merged, hours=hours)
+
+
 def validate_and_quarantine_trips(
     trips: DataFrame, quarantine: str, period: Period | None = None, limits: TripLimits | None = None
 ) -> DataFrame:

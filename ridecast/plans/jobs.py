@@ -16,6 +16,8 @@ folder described in :mod:`ridecast.plans.storage`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,10 @@ TRIP_COLUMNS = (
 )
 
 
+# The months that resent weather files and monthly comparisons cover.
+SEASON = Period("2023-11-01", "2024-04-01")
+
+
 # ---------------------------------------------------------------- inputs
 
 
@@ -328,6 +334,23 @@ def wet_dry_rates_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFr
     return hourly.wet_dry_rates_by_hour_of_day(hourly_trip_weather_series(spark, tables_dir))
 
 
+def adjusted_weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, demand in wet against dry hours with day type and hour of day held equal."""
+    accepted = validation.accepted_trips(_trips(spark, tables_dir), SEASON, TripLimits())
+    series = hourly.hourly_trip_weather_series(accepted, _accepted_obs(spark, tables_dir), SEASON)
+    return hourly.adjusted_weather_effect(series)
+
+
+def zone_supply_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when taxis run short or pile up: pickups against dropoffs per zone."""
+    return hourly.zone_supply_balance(_accepted_trips(spark, tables_dir), Period())
+
+
+def daily_revenue_and_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charged, refunded and net amounts per day."""
+    return reports.daily_revenue_and_refunds(_trips(spark, tables_dir), Period(), TripLimits())
+
+
 # ---------------------------------------------------------------- duplicates and resends
 
 
@@ -372,6 +395,34 @@ def trip_weather_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.summary
 
 
+def trip_weather_run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole run, returning its quality, reason, coverage and hour-of-day figures as one table."""
+    out = job_dir(spark, "trip_weather_run_reports", tables_dir)
+    result = batch.trip_weather_run(
+        _trips(spark, tables_dir), _feed(spark, tables_dir), f"{out}/rejected_trips", f"{out}/rejected_observations"
+    )
+    return batch.report_table(result)
+
+
+def publish_enriched_trips(spark: SparkSession, tables_dir: str, period: Period | None = None) -> DataFrame:
+    """Publish the period's enriched trips to a lasting table by pickup date; return them read back."""
+    out = job_dir(spark, "publish_enriched_trips", tables_dir)
+    return batch.publish_enriched_trips(_trips(spark, tables_dir), _feed(spark, tables_dir), f"{out}/enriched_trips", period)
+
+
+def replay_quarantined_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine trips under the default period, then release those that a longer period accepts."""
+    out = job_dir(spark, "replay_quarantined_trips", tables_dir)
+    overwrite_quarantine(_rejected_trips(spark, tables_dir), f"{out}/rejected_trips")
+    return batch.replay_quarantined_trips(spark, f"{out}/rejected_trips", f"{out}/replay-{uuid.uuid4().hex}", SEASON, TripLimits())
+
+
+def enrich_trips_with_merged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted trips of all months with weather from the main and resent feed files together."""
+    resends = table(spark, tables_dir, RESENDS)
+    return batch.enrich_trips_with_merged_feed(_trips(spark, tables_dir), _feed(spark, tables_dir), resends, SEASON)
+
+
 def validate_and_quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine rejected trips; return the accepted ones."""
     out = job_dir(spark, "validate_and_quarantine_trips", tables_dir)
