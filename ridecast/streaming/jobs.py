@@ -147,6 +147,13 @@ def stream_weather_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop arriving trip rows identical in every field to one seen before."""
     out = job_dir(spark, "stream_dedupe_trips", tables_dir)
-    distinct = streams.dedupe_stream(_trip_stream(spark, tables_dir), TRIP_COLUMNS)
-    streams.run_to_completion([streams.append_files(distinct, f"{out}/distinct", f"{out}/checkpoints/distinct")])
-    return _sink_schema_frame(spark, out, "distinct").select(*[F.col(c) for c in TRIP_COLUMNS])
+    trips = _trip_stream(spark, tables_dir)
+    query = (
+        trips.writeStream.option("checkpointLocation", f"{out}/checkpoints/distinct_by_day")
+        .foreachBatch(streams.dedupe_batch(f"{out}/distinct_by_day", TRIP_COLUMNS, "tpep_pickup_datetime"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    streams.run_to_completion([query])
+    schema = trips.select(TRIP_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{out}/distinct_by_day").select(TRIP_COLUMNS)

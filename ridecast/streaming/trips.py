@@ -4,14 +4,13 @@ Every stream reads files as they land (any order, any batch size), applies the
 same row-wise operators as the batch jobs, and writes to sinks that survive a
 restart without losing or repeating output:
 
-* row outputs (accepted trips, quarantined rejects, enriched trips, distinct
-  trips) go to Parquet file sinks, whose commit log makes each micro-batch
-  land exactly once;
+* row outputs (accepted trips, quarantined rejects, enriched trips) go to
+  Parquet file sinks, whose commit log makes each micro-batch land exactly once;
 * running reports are streaming aggregations in complete mode whose current
   state is written to a small table of its own at each micro-batch, so
   replaying a batch after a failure rewrites the same table;
-* feed ingestion writes each micro-batch into its own ``batch_id=N`` folder,
-  replaced on replay.
+* feed ingestion and deduplication write each micro-batch into its own
+  ``batch_id=N`` folder, replaced on replay.
 
 State lives in the checkpoint folder of each query.  The hourly weather that
 streams join against is validated once, gated for repeated hours before any
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -162,21 +161,29 @@ def running_match_coverage(enriched: DataFrame) -> DataFrame:
     ).withColumn("coverage_percent", reports.coverage_percent(F.col("enriched_count"), F.col("unmatched_count")))
 
 
-def dedupe_key_columns(frame: DataFrame, columns: list[str]) -> list[Column]:
-    """Columns with every NaN made one NaN and -0.0 made 0.0, so equal values share one state key."""
-    out = []
-    for field in frame.select(*columns).schema.fields:
-        value = F.col(field.name)
-        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            value = F.when(F.isnan(value), F.lit(float("nan"))).when(value == 0, F.lit(0.0)).otherwise(value)
-            value = value.cast(field.dataType).alias(field.name)
-        out.append(value)
-    return out
+def dedupe_batch(path: str, columns: list[str], time_column: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler: add the batch's rows that no earlier batch has brought, once each.
 
+    The table at ``path`` is itself the memory of what has been seen, so nothing
+    grows inside the executors.  Equal rows have the same day, and a batch is
+    compared only with the days that occur in it.  Nulls are equal to each
+    other, and so are NaNs.  A batch replayed after a failure replaces its own
+    folder.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*columns, F.lit(batch_id).cast("long").alias("batch_id"), F.to_date(time_column).alias("day"))
+        seen_or_new = rows
+        if batch_id > 0:
+            days = [row.day for row in rows.select("day").distinct().collect() if row.day]
+            earlier = batch.sparkSession.read.schema(rows.schema).parquet(path)
+            earlier = earlier.where((F.col("batch_id") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
+            seen_or_new = earlier.unionByName(rows)
+        first_seen = seen_or_new.groupBy(*columns, "day").agg(F.min("batch_id").alias("batch_id"))
+        new = first_seen.where(F.col("batch_id") == batch_id).drop("batch_id").hint("rebalance", F.col("day"))
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch_id={batch_id}")
 
-def dedupe_stream(trips: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per distinct row however far apart copies arrive (state keeps every key seen)."""
-    return trips.select(*dedupe_key_columns(trips, columns)).dropDuplicates(columns)
+    return handle
 
 
 def ingest_feed_batch(out: str, zone: str) -> Callable[[DataFrame, int], None]:

@@ -1,10 +1,12 @@
 """Whole jobs over the table folders: invariants that must hold at any scale."""
 
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ridecast.operators import checks, validation
@@ -12,6 +14,7 @@ from ridecast.plans import batch, jobs
 from ridecast.plans.storage import job_dir
 from ridecast.sinks.quarantine import write_versioned_quarantine
 from ridecast.streaming import jobs as stream_jobs
+from ridecast.streaming import trips as streams
 from support import bag
 
 
@@ -174,6 +177,27 @@ def test_restarted_streams_read_files_dated_long_ago(spark, growing):
         assert bag(getattr(stream_jobs, name)(spark, tables).collect()) == bag(batch_job(spark, tables).collect()), name
 
 
+def test_a_batch_stopped_after_its_write_is_neither_lost_nor_repeated(spark, growing, monkeypatch):
+    tables, deliver = growing
+    stream_jobs.stream_dedupe_trips(spark, tables)
+    deliver("taxi_trips")
+    shutil.copy(f"{tables}/taxi_trips.parquet/first.parquet", f"{tables}/taxi_trips.parquet/again.parquet")
+    whole_handler = streams.dedupe_batch
+
+    def stopping(*args):
+        def write_and_stop(batch, batch_id):
+            whole_handler(*args)(batch, batch_id)
+            raise RuntimeError("stopped before the commit")
+
+        return write_and_stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(streams, "dedupe_batch", stopping)
+        stream_jobs.stream_dedupe_trips(spark, tables)
+    distinct = stream_jobs.stream_dedupe_trips(spark, tables)
+    assert bag(distinct.collect()) == bag(jobs.scan_trips(spark, tables).distinct().collect())
+
+
 def test_feed_stream_reads_files_dated_long_ago(spark, growing):
     tables, deliver = growing
     first = stream_jobs.stream_weather_feed_ingest(spark, tables).count()
