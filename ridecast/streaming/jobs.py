@@ -10,7 +10,6 @@ its checkpoint: nothing already written is lost or repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridecast.config import Period, TripLimits
 from ridecast.operators import validation
