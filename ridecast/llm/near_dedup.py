@@ -10,8 +10,10 @@ raise this to the wanted recall (0.8, depth 2, ten trees: 0.9999).
 
 1. Documents with the same set become one; copies never meet in pairs.
 2. In the nodes, signatures propose links with a margin below the limit.
-3. Proposed links form blocks.  Each set goes to its block once, and there full
-   sets decide.  A block too large for one task is branched by trees again.
+3. Proposed links form blocks, and in them full sets decide.  A block that fits
+   a task goes there whole.  A larger one is first linked in parts, by trees and
+   through its best linked documents; then each document still outside the
+   block's largest component meets all others.  So both are compared completely.
 4. Linked documents form components; nodes and blocks only report enough links
    to connect them, not all pairs.
 
@@ -28,7 +30,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.common import stored, text_slices, texts_of
@@ -42,6 +44,7 @@ MARGIN = 0.12  # below the limit at which signatures, which estimate, still prop
 SMALL_NODE = 64  # documents compared exhaustively
 NODE_ROWS = 20_000  # signatures in one task's node
 BLOCK_SHINGLES = 8_000_000  # shingles in one task's block
+HUBS = 64  # best linked documents of a large block that meet all others first
 _RANDOM = np.random.default_rng(7)
 FACTORS = _RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIXERS = _RANDOM.integers(1, 2**63, 32, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -189,41 +192,96 @@ def _propose(limit: float) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]
     return connect
 
 
+def _connecting_links(
+    ids: np.ndarray, root: np.ndarray, first: int, alike: Callable[[int], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Enough links to connect all rows that are linked; those of the same ``root`` are connected already.
+
+    ``alike`` tells which rows are linked with a row; row ``first`` is compared first.
+    """
+    compared = np.zeros(len(ids), bool)
+    links: list[tuple[int, int]] = []
+    while True:
+        # Any missing link has an end outside the largest component.
+        largest = np.bincount(root).argmax()
+        open_rows = np.flatnonzero((root != largest) & ~compared)
+        if not len(open_rows):
+            break
+        at = open_rows[0] if compared[first] else first
+        compared[at] = True
+        for other in np.flatnonzero(alike(at) & (root != root[at])):
+            if root[other] != root[at]:
+                links.append((ids[at], ids[other]))
+                root[root == root[other]] = root[at]
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+
+
 def _decide(words_each: int, percent: int) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]:
     """Links between the full sets of a node, enough of them to connect all that are linked."""
 
     def connect(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids = group.column("rep").to_numpy()
         sets = [shingle_set(text or "", words_each) for text in group.column("text").to_pylist()]
         sizes = np.array(list(map(len, sets)))
         starts = np.cumsum(sizes) - sizes
-        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        marked = np.zeros(codes.max() + 1, bool)
-        root = np.arange(len(ids))
-        compared = np.zeros(len(ids), bool)
-        links: list[tuple[int, int]] = []
-        while True:
-            # Any missing link has an end outside the largest component.
-            largest = np.bincount(root).argmax()
-            open_rows = np.flatnonzero((root != largest) & ~compared)
-            if not len(open_rows):
-                break
-            at = open_rows[0]
-            compared[at] = True
+        _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        marked = np.zeros(len(counts), bool)
+
+        def alike(at: int) -> np.ndarray:
             own = codes[starts[at] : starts[at] + sizes[at]]
             marked[own] = True
             shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)
             marked[own] = False
-            linked = 100 * shared >= percent * (sizes + sizes[at] - shared)
-            for other in np.flatnonzero(linked & (root != root[at])):
-                if root[other] != root[at]:
-                    links.append((ids[at], ids[other]))
-                    root[root == root[other]] = root[at]
-        return tuple(np.array(links, np.int64).reshape(-1, 2).T)
+            return 100 * shared >= percent * (sizes + sizes[at] - shared)
+
+        # An original has the commonest shingles among its copies and links most of them at once.
+        central = (np.add.reduceat(counts[codes], starts) / sizes).argmax()
+        _, root = np.unique(group.column("known").to_numpy(), return_inverse=True)
+        return _connecting_links(group.column("rep").to_numpy(), root, central, alike)
 
     return connect
 
 
+def _meeting(chosen: DataFrame, members: DataFrame) -> DataFrame:
+    """Nodes of about ``BLOCK_SHINGLES`` in which each chosen document meets all members of its block."""
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("root").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias(name))
+
+    shape = stored(parts(chosen, "rows").join(parts(members, "columns"), "root"), "block-parts")
+
+    def dealt(documents: DataFrame, own: str, other: str) -> DataFrame:
+        """Each document in one of its own parts, beside each part of the other side."""
+        return (
+            documents.join(shape, "root")
+            .withColumn(f"{own}_part", F.pmod(F.xxhash64("rep"), own))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+            .select("rep", "rep_hash", "known", F.xxhash64("root", "rows_part", "columns_part").alias("node"))
+        )
+
+    return dealt(chosen, "rows", "columns").union(dealt(members, "columns", "rows"))
+
+
+def _links_of_large_blocks(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all that are linked in blocks too large for one task."""
+    parts = _bounded_nodes(members, F.col("root"), F.col("n_shingles"), BLOCK_SHINGLES)
+    links = stored(compare(parts.withColumn("known", F.col("rep"))), "block-links")
+    for hubs_only in (True, False):
+        known = connected_components(links).select(F.col("member").alias("rep"), F.col("root").alias("known"))
+        placed = stored(members.join(known, "rep", "left").withColumn("known", F.coalesce("known", "rep")), "block-members")
+        sizes = placed.groupBy("root", "known").count()
+        largest = sizes.groupBy("root").agg(F.max_by("known", "count").alias("largest"))
+        # Any missing link has an end outside the largest component.
+        chosen = placed.join(largest, "root").where("known != largest").drop("largest")
+        if chosen.isEmpty():
+            break
+        if hubs_only:
+            degrees = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("degree"))
+            place = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("degree"), "rep"))
+            chosen = placed.join(degrees, "rep").withColumn("place", place).where(F.col("place") <= HUBS)
+        links = links.union(stored(compare(_meeting(chosen, placed)), "block-links"))
+    return links
+
+
 def find_near_duplicates(
     docs: DataFrame, *, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -249,13 +307,16 @@ def find_near_duplicates(
     members = blocks.withColumnRenamed("member", "rep").join(sets, "rep")
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("size"))
     members = stored(members.join(sizes, "root").select("rep", "rep_hash", "signature", "n_shingles", "root", "size"), "members")
-    small = members.where(F.col("size") <= BLOCK_SHINGLES).select("rep", "rep_hash", F.col("root").alias("node"))
+
+    def compare(nodes: DataFrame) -> DataFrame:
+        same = (F.col("rep") == F.col("doc_id")) & (F.col("rep_hash").eqNullSafe(F.col("text_hash")))
+        return _by_node(nodes.join(texts, same).select("rep", "known", "node", "text"), _decide(words_each, percent))
+
+    links = compare(members.where(F.col("size") <= BLOCK_SHINGLES).withColumns({"node": F.col("root"), "known": F.col("rep")}))
     large = members.where(F.col("size") > BLOCK_SHINGLES).drop("size")
     if not large.isEmpty():
-        parts = _bounded_nodes(large, F.col("root"), F.col("n_shingles"), BLOCK_SHINGLES)
-        small = small.union(parts.select("rep", "rep_hash", "node"))
-    full = small.join(texts, (F.col("rep") == F.col("doc_id")) & (F.col("rep_hash").eqNullSafe(F.col("text_hash"))))
-    linked = connected_components(_by_node(full.select("rep", "node", "text"), _decide(words_each, percent)))
+        links = links.union(_links_of_large_blocks(large, compare))
+    linked = connected_components(links)
 
     component = sets.join(linked, sets["rep"] == linked["member"], "left").select(
         F.col("set_key").alias("known_key"), F.coalesce("root", "rep").alias("component")

@@ -55,6 +55,22 @@ def test_branching_keeps_the_links_of_large_groups(copies, monkeypatch):
     assert sum(whole[k] == branched[k] for k in whole) >= 0.97 * len(whole)
 
 
+def test_large_blocks_are_compared_completely(spark, monkeypatch):
+    """Copies that hang together only through their original, and two long near copies, in blocks over the bound."""
+    rng = random.Random(3)
+    original, long_text = words(rng, 200), words(rng, 2_000)
+    texts = [long_text, [*long_text[:-50], *words(rng, 50)]]
+    for _ in range(150):
+        changed = list(original)
+        for at in rng.sample(range(2, 198, 5), 4):
+            changed[at] = words(rng, 1)[0] + "x"
+        texts.append(changed)
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate([*texts, original])], "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3_000)
+    found = {r.doc_id: r.component_id for r in near_dedup.find_near_duplicates(docs).collect()}
+    assert found == {k: 0 if k < 2 else 2 for k in range(len(texts) + 1)}
+
+
 def test_exact_groups_equal_brute_force(copies):
     groups = defaultdict(list)
     for row in copies.collect():
