@@ -9,8 +9,9 @@ finds is verified by the exact similarity of the two weighted shingle sets.
 
 A window can only reach the wanted similarity if enough of its shingles occur
 in items of its length, so fingerprints are made just for such windows.  The
-test loses none: moving a window's start to its next known shingle never lowers
-its similarity.
+test loses none: moving a window's start to its next known shingle, or to the
+last full window where the text ends sooner, never lowers its similarity.  A
+text shorter than an item is compared as one whole window.
 
 Everything is built from DataFrame functions; there is no Python in the tasks.
 
@@ -140,19 +141,24 @@ def find_contamination(
     )
 
     # Starts of the windows that hold enough shingles of items of their length.
-    enough = F.ceil(F.col("length") * (2 * SIMILARITY / (1 + SIMILARITY)) - 1e-9).cast("int")
+    window_length = F.least("length", "total")
+    enough = F.ceil((F.col("length") + window_length) * (SIMILARITY / (1 + SIMILARITY)) - 1e-9).cast("int")
     found = (
-        texts.select("doc_id", "text_hash", F.posexplode(shingles(F.col("text"))).alias("at", "shingle"))
+        texts.select("doc_id", "text_hash", shingles(F.col("text")).alias("shingles"))
+        .select("doc_id", "text_hash", F.size("shingles").alias("total"), F.posexplode("shingles").alias("at", "shingle"))
         .join(sized(known, known.count()), "shingle")
         .groupBy("doc_id", "text_hash", "length")
-        .agg(F.sort_array(F.collect_set("at")).alias("hits"))
+        .agg(F.sort_array(F.collect_set("at")).alias("hits"), F.max("total").alias("total"))
         .withColumn("enough", enough)
         .select(
             "doc_id",
             "text_hash",
             "length",
-            F.filter(
-                "hits", lambda at, order: F.get("hits", order + F.col("enough") - 1) < at + F.col("length")
+            F.array_distinct(
+                F.transform(
+                    F.filter("hits", lambda at, order: F.get("hits", order + F.col("enough") - 1) < at + F.col("length")),
+                    lambda at: F.least(at, F.col("total") - window_length),
+                )
             ).alias("starts"),
         )
         .where(F.size("starts") > 0)
@@ -165,7 +171,6 @@ def find_contamination(
         .select("doc_id", shingles(F.col("text")).alias("shingles"), "length", "starts")
         .select("doc_id", "shingles", "length", F.explode("starts").alias("start"))
         .select("doc_id", "start", "length", F.slice("shingles", F.col("start") + 1, F.col("length")).alias("window"))
-        .where(F.size("window") == F.col("length"))
         .withColumn("print", fingerprint(F.col("window")))
     )
 
@@ -185,7 +190,7 @@ def find_contamination(
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         # The pair meets in every block that is close enough; the first such one verifies it.
         .where(F.col("block") == _first_close_block(F.col("print"), F.col("item_print")))
-        .select("doc_id", "start", "length", "window", "item_id")
+        .select("doc_id", "start", F.size("window").alias("length"), "window", "item_id")
     )
     return (
         candidates.join(sized(items.select("item_id", "item_shingles").distinct(), n_items), "item_id")

@@ -119,3 +119,15 @@ def test_benchmark_passages_are_found_and_placed(spark, odd_documents, no_docume
     assert find_contamination(odd_documents, bench).isEmpty() and find_contamination(no_documents, bench).isEmpty()
     assert find_contamination(odd_documents, bench.where("false")).isEmpty()
     assert {r.doc_id for r in find_contamination(odd_documents, odd_documents.selectExpr("id as item_id", "text")).collect()} == {3, 4, 6}
+
+
+def test_changed_passages_at_the_end_of_a_text_are_found(spark):
+    rng = random.Random(4)
+    item, before = words(rng, 40), words(rng, 30)
+    texts = [[*before, "changed", *item[1:]], [*before, *item[:-1]], ["changed", *item[1:]], item[:-1], item[1:], item[:30], [*before, *item[:30]]]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate(texts)], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")).collect()
+    # 35 of the 36 shingles are shared; a window one word too early has one more of its own.
+    assert {r.doc_id: (r.start_word, r.n_words, round(r.similarity, 3)) for r in found} == {
+        0: (30, 40, 0.946), 1: (29, 40, 0.946), 2: (0, 40, 0.946), 3: (0, 39, 0.972), 4: (0, 39, 0.972)
+    }
