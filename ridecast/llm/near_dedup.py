@@ -3,7 +3,7 @@
 Documents are sets of word shingles.  A tree branches documents by selected
 minwise tokens: those that share the least shingle under the tree's first hash
 functions meet in a node, and a node that is too large branches again by its
-next function.  Small nodes are compared exhaustively.  Two sets of similarity
+next function.  Nodes that fit a task are compared completely.  Two sets of similarity
 s share a minwise token with probability s, so one tree finds a pair with
 probability of at least s to the power of its depth, and independent trees
 raise this to the wanted recall (0.8, depth 2, ten trees: 0.9999).
@@ -41,7 +41,6 @@ TREES = 10
 FIRST_DEPTH = 2
 LAST_DEPTH = HASHES // TREES
 MARGIN = 0.12  # below the limit at which signatures, which estimate, still propose a link
-SMALL_NODE = 64  # documents compared exhaustively
 NODE_ROWS = 20_000  # signatures in one task's node
 BLOCK_SHINGLES = 8_000_000  # shingles in one task's block
 HUBS = 64  # best linked documents of a large block that meet all others first
@@ -158,36 +157,16 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _propose(limit: float) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]:
-    """Links between documents of a node whose signatures agree well enough."""
+    """Links between documents of a node whose signatures agree well enough, enough of them to connect all such."""
 
     def connect(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = group.column("rep").to_numpy()
         signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(ids), HASHES)
-        first = LAST_DEPTH * group.column("tree")[0].as_py()
-        links: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def branch(rows: np.ndarray, depth: int) -> None:
-            if len(rows) > SMALL_NODE and depth < LAST_DEPTH:
-                tokens = signatures[rows, first + depth]
-                order = np.argsort(tokens, kind="stable")
-                for part in np.split(rows[order], np.flatnonzero(np.diff(tokens[order])) + 1):
-                    if len(part) > 1:
-                        branch(part, depth + 1)
-                return
-            waiting = np.ones(len(rows), bool)
-            for at in range(len(rows)):
-                # In a large node, what is alike to an earlier row is linked already.
-                if waiting[at] or len(rows) <= SMALL_NODE:
-                    alike = (signatures[rows] == signatures[rows[at]]).mean(axis=1) >= limit
-                    alike[at] = False
-                    if len(rows) <= SMALL_NODE:
-                        alike[:at] = False
-                    waiting[alike] = False
-                    others = ids[rows[alike]]
-                    links.append((np.full(len(others), ids[rows[at]]), others))
-
-        branch(np.arange(len(ids)), FIRST_DEPTH)
-        return tuple(np.concatenate(ends) for ends in zip(*links, strict=True)) if links else (np.empty(0), np.empty(0))
+
+        def alike(at: int) -> np.ndarray:
+            return (signatures == signatures[at]).mean(axis=1) >= limit
+
+        return _connecting_links(ids, np.arange(len(ids)), 0, alike)
 
     return connect
 

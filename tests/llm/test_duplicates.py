@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridecast.llm import exact_dedup, near_dedup
@@ -71,6 +73,22 @@ def test_large_blocks_are_compared_completely(spark, monkeypatch):
     assert found == {k: 0 if k < 2 else 2 for k in range(len(texts) + 1)}
 
 
+def test_a_chain_joins_two_large_groups_of_a_node():
+    """Both ends of the middle link resemble an earlier document of their own group."""
+    left = np.zeros(near_dedup.HASHES, np.uint32)
+    left_end, right_end, right = left.copy(), left.copy(), left.copy()
+    left_end[12:48] = right_end[12:48] = right[12:48] = 1
+    right_end[48:84] = right[48:84] = 2
+    right[84:120] = 3
+    signatures = [*[left] * 40, left_end, *[right] * 40, right_end]
+    node = pa.table({"rep": range(82), "tree": [0] * 82, "signature": [found.tobytes() for found in signatures]})
+    group = {0}
+    links = list(zip(*near_dedup._propose(0.68)(node), strict=True))
+    for _ in signatures:
+        group |= {end for link in links if group & set(link) for end in link}
+    assert group == set(range(82))
+
+
 def test_exact_groups_equal_brute_force(copies):
     groups = defaultdict(list)
     for row in copies.collect():
