@@ -9,6 +9,7 @@ shared folder, so a lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter."""
-    found = language.identify_languages(docs, language.learn_prototypes(docs))
+    # Without any label, all texts count as one language without a name.
+    prototypes = language.learn_prototypes(docs) or {"": np.zeros(language.DIMENSIONS)}
+    found = language.identify_languages(docs, prototypes)
     return _keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
 
 

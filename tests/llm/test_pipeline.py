@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ridecast.llm.common import stored
 
@@ -14,3 +16,9 @@ def test_stages_keep_columns_and_only_drop_rows(spark, small, odd_documents):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0.8 * sizes[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_documents_without_any_language_label_stay(spark, small, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, small).where("doc_id is not null")
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 4, 6, 7]
