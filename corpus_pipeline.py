@@ -10,7 +10,7 @@ shared folder, so a lost executor never costs more than the stage at hand.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.llm import decontaminate, exact_dedup, language, near_dedup, packing
@@ -19,17 +19,23 @@ from ridecast.llm.queries import PACKING_END_ID, TOKEN_LIMIT, WORD_TOKENIZER, to
 from ridecast.plans.storage import table
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is among ``ids``; those without an id go."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+def _row_key() -> Column:
+    """Names a document by its id and text, so that one without an id is judged by its own text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _judged(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of the documents with results that have ``_row_key`` as their id."""
+    keys = found.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(keys, _row_key() == F.col("row_key"), how).select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter."""
     # Without any label, all texts count as one language without a name.
     prototypes = language.learn_prototypes(docs) or {"": np.zeros(language.DIMENSIONS)}
-    found = language.identify_languages(docs, prototypes)
-    return _keep(docs, found.where(F.col("lang_pred") != language.UNKNOWN))
+    found = language.identify_languages(docs.withColumn("row_key", _row_key()), prototypes, id_col="row_key")
+    return _judged(docs, found.where(F.col("lang_pred") != language.UNKNOWN), "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +44,16 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id."""
-    return _keep(docs, near_dedup.find_near_duplicates(docs).where("kept"))
+    """Of each group of near duplicates keep the document with the smallest id, and all documents without an id."""
+    dropped = near_dedup.find_near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
-    found = decontaminate.find_contamination(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("row_key", _row_key())
+    found = decontaminate.find_contamination(keyed, table(spark, sf_dir, "benchmark"), id_col="row_key")
+    return _judged(docs, found, "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

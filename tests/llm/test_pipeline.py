@@ -22,3 +22,12 @@ def test_documents_without_any_language_label_stay(spark, small, odd_documents):
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, unlabelled, small).where("doc_id is not null")
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 4, 6, 7]
+
+
+def test_documents_without_an_id_are_judged_by_their_text(spark, small):
+    passage = spark.read.parquet(f"{small}/benchmark.parquet").first().text
+    rows = [(None, "A clean text that has no id"), (None, "?! 12"), (None, passage), (1, "Another clean text, with an id")]
+    docs = spark.createDataFrame([(*row, "en") for row in rows], "doc_id long, text string, lang string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, small), name)
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {rows[0], rows[3]}
