@@ -66,28 +66,28 @@ def shingles(text: Column) -> Column:
 def fingerprint(hashes: Column) -> Column:
     """SimHash: bit k is set if it is set in more than half of the hashes.
 
-    Four bits at a time are counted in the four 16-bit lanes of a long.
+    Two bits at a time are counted in the two halves of a long, which hold the
+    length of any array.
     """
-    spread = 1 + (1 << 15) + (1 << 30) + (1 << 45)
-    lanes = 1 + (1 << 16) + (1 << 32) + (1 << 48)
+    spread, halves = 1 + (1 << 31), 1 + (1 << 32)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
 
     def counted(shift: int) -> Column:
         def add(total: Column, value: Column) -> Column:
-            nibble = F.shiftrightunsigned(value, shift).bitwiseAND(F.lit(15).cast("long"))
-            return total + (nibble * F.lit(spread)).bitwiseAND(F.lit(lanes))
+            pair = F.shiftrightunsigned(value, shift).bitwiseAND(F.lit(3).cast("long"))
+            return total + (pair * F.lit(spread)).bitwiseAND(F.lit(halves))
 
         return F.aggregate(hashes, zero, add)
 
     def majority(shift: int) -> Column:
         def bits(total: Column) -> Column:
-            counts = (F.shiftright(total, 16 * lane).bitwiseAND(F.lit(0xFFFF).cast("long")) for lane in range(4))
+            counts = (F.shiftright(total, 32 * half).bitwiseAND(F.lit(0xFFFFFFFF)) for half in range(2))
             set_bits = (F.when(2 * count > F.size(hashes), one).otherwise(zero) for count in counts)
-            return reduce(Column.bitwiseOR, (F.shiftleft(bit, shift + lane) for lane, bit in enumerate(set_bits)))
+            return reduce(Column.bitwiseOR, (F.shiftleft(bit, shift + half) for half, bit in enumerate(set_bits)))
 
         return let(counted(shift), bits)
 
-    return reduce(Column.bitwiseOR, map(majority, range(0, 64, 4)))
+    return reduce(Column.bitwiseOR, map(majority, range(0, 64, 2)))
 
 
 def block(fingerprint_col: Column, number: Column) -> Column:
@@ -97,17 +97,29 @@ def block(fingerprint_col: Column, number: Column) -> Column:
 
 
 def weighted_similarity(left: Column, right: Column) -> Column:
-    """Shared over all shingles, each counted as often as it occurs."""
+    """Shared over all shingles, each counted as often as it occurs.
 
-    def times(hashes: Column, value: Column) -> Column:
-        return F.size(F.filter(hashes, lambda other: other == value))
+    Both lists are sorted as one, each value of the left before the same of the
+    right, so one pass pairs them off.
+    """
 
-    shared = F.aggregate(
-        F.array_intersect(left, right),
-        F.lit(0),
-        lambda total, value: total + F.least(times(left, value), times(right, value)),
-    )
-    return shared / (F.size(left) + F.size(right) - shared)
+    def marked(hashes: Column, side: int) -> Column:
+        return F.transform(hashes, lambda value: F.shiftleft(value, 1).bitwiseOR(F.lit(side).cast("long")))
+
+    def state(value: Column, waiting: Column, shared: Column) -> Column:
+        return F.struct(value.alias("value"), waiting.cast("int").alias("waiting"), shared.cast("int").alias("shared"))
+
+    def pair_off(total: Column, mark: Column) -> Column:
+        value, is_right = F.shiftright(mark, 1), mark.bitwiseAND(F.lit(1).cast("long")) == 1
+        waiting = F.when(total["value"] == value, total["waiting"]).otherwise(0)
+        paired = is_right & (waiting > 0)
+        left_over = waiting + F.when(paired, -1).when(is_right, 0).otherwise(1)
+        return state(value, left_over, total["shared"] + paired.cast("int"))
+
+    both = F.sort_array(F.concat(marked(left, 0), marked(right, 1)))
+    start = state(F.lit(0).cast("long"), F.lit(0), F.lit(0))
+    shared = F.aggregate(both, start, pair_off, lambda total: total["shared"])
+    return let(shared, lambda common: common / (F.size(left) + F.size(right) - common))
 
 
 def sized(frame: DataFrame, rows: int) -> DataFrame:

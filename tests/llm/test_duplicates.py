@@ -6,9 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ridecast.llm import exact_dedup, near_dedup
-from ridecast.llm.decontaminate import find_contamination
+from ridecast.llm.decontaminate import find_contamination, fingerprint, weighted_similarity
 
 
 def words(rng, count):
@@ -136,7 +137,7 @@ def test_benchmark_passages_are_found_and_placed(spark, odd_documents, no_docume
     assert {r.doc_id: (r.item_id, r.start_word, r.n_words) for r in found} == expected
     assert find_contamination(odd_documents, bench).isEmpty() and find_contamination(no_documents, bench).isEmpty()
     assert find_contamination(odd_documents, bench.where("false")).isEmpty()
-    assert {r.doc_id for r in find_contamination(odd_documents, odd_documents.selectExpr("id as item_id", "text")).collect()} == {3, 4, 6}
+    assert {r.doc_id for r in find_contamination(odd_documents, odd_documents.selectExpr("id as item_id", "text")).collect()} == {3, 4, 6, 7}
 
 
 def test_changed_passages_at_the_end_of_a_text_are_found(spark):
@@ -149,3 +150,27 @@ def test_changed_passages_at_the_end_of_a_text_are_found(spark):
     assert {r.doc_id: (r.start_word, r.n_words, round(r.similarity, 3)) for r in found} == {
         0: (30, 40, 0.946), 1: (29, 40, 0.946), 2: (0, 40, 0.946), 3: (0, 39, 0.972), 4: (0, 39, 0.972)
     }
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_fingerprints_of_long_texts_equal_a_plain_simhash(spark, ansi):
+    hashes = [row[0] for row in spark.range(200_000).select(F.xxhash64((F.col("id") / 3).cast("long"))).collect()]
+    bits = (np.array(hashes).view(np.uint64)[:, None] >> np.arange(64, dtype=np.uint64)) & np.uint64(1)
+    expected = sum(1 << k for k, count in enumerate(bits.sum(axis=0)) if 2 * count > len(hashes))
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = spark.range(200_000).agg(F.collect_list(F.xxhash64((F.col("id") / 3).cast("long"))).alias("hashes"))
+        found, same = rows.select(fingerprint(F.col("hashes")), weighted_similarity(F.col("hashes"), F.reverse("hashes"))).first()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert (found & (2**64 - 1), same) == (expected, 1.0)
+
+
+def test_similarity_counts_repeated_shingles(spark):
+    rng = random.Random(2)
+    pairs = [tuple([rng.randint(-4, 4) << 40 for _ in range(rng.randint(1, 12))] for _ in range(2)) for _ in range(60)]
+    shared = [sum(min(a.count(v), b.count(v)) for v in set(a)) for a, b in pairs]
+    frame = spark.createDataFrame(pairs, "a array<long>, b array<long>").repartition(1)
+    got = [tuple(row) for row in frame.select("a", "b", weighted_similarity(F.col("a"), F.col("b"))).collect()]
+    expected = [(a, b, n / (len(a) + len(b) - n)) for (a, b), n in zip(pairs, shared, strict=True)]
+    assert sorted(got) == sorted(expected)
