@@ -24,17 +24,26 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with their key, in a column whose name they do not use yet."""
+    name = "row_key"
+    while name in (column.lower() for column in docs.columns):
+        name = f"_{name}"
+    return docs.withColumn(name, _row_key()), name
+
+
 def _judged(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Semi or anti join of the documents with results that have ``_row_key`` as their id."""
-    keys = found.select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.join(keys, _row_key() == F.col("row_key"), how).select(docs.columns)
+    keyed, key = _keyed(docs)
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, how).select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without a letter."""
     # Without any label, all texts count as one language without a name.
     prototypes = language.learn_prototypes(docs) or {"": np.zeros(language.DIMENSIONS)}
-    found = language.identify_languages(docs.withColumn("row_key", _row_key()), prototypes, id_col="row_key")
+    keyed, key = _keyed(docs)
+    found = language.identify_languages(keyed, prototypes, id_col=key)
     return _judged(docs, found.where(F.col("lang_pred") != language.UNKNOWN), "left_semi")
 
 
@@ -51,8 +60,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage."""
-    keyed = docs.withColumn("row_key", _row_key())
-    found = decontaminate.find_contamination(keyed, table(spark, sf_dir, "benchmark"), id_col="row_key")
+    keyed, key = _keyed(docs)
+    found = decontaminate.find_contamination(keyed, table(spark, sf_dir, "benchmark"), id_col=key)
     return _judged(docs, found, "left_anti")
 
 
