@@ -31,3 +31,16 @@ def test_documents_without_an_id_are_judged_by_their_text(spark, small):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, small), name)
     assert {(r.doc_id, r.text) for r in docs.collect()} == {rows[0], rows[3]}
+
+
+def test_stages_take_clashing_columns_and_empty_tables(spark, small, odd_documents, no_documents):
+    names = ("row_key", "_row", "rep", "shingle", "found_id", "length")
+    extra = [F.lit(name).alias(name) for name in names]
+    for docs in (odd_documents, no_documents):
+        docs = docs.select("*", F.lit("en").alias("lang"), *extra)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stored(stage(spark, docs, small), name)
+            assert kept.schema.names == docs.schema.names
+            docs = kept
+        packed = corpus_pipeline.STAGES[-1][1](spark, docs, small)
+        assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
