@@ -20,9 +20,11 @@ from ridecast.llm import (
     language,
     near_dedup,
     packing,
+    phrases,
     quality,
     token_counts,
     token_files,
+    url_rules,
     warc,
 )
 from ridecast.plans.storage import table
@@ -33,6 +35,13 @@ FILE_END_ID = 1
 PACKING_END_ID = 2
 TOKEN_LIMIT = 4096
 GOOD_QUALITY = 0.3
+URL_RULES = (
+    ("com/", url_rules.ALLOW),
+    ("example.com/en/", url_rules.BLOCK),
+    ("www.example.com/en/", url_rules.ALLOW),
+    ("net/es/", url_rules.BLOCK),
+    ("net/fr/", url_rules.BLOCK),
+)
 
 
 def tokenizer_path(name: str) -> str:
@@ -117,3 +126,13 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain a passage of the benchmark, with the item and the best match."""
     return decontaminate.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's address allowed or blocked, by the listed rules or by those mined from them."""
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most for how often they occur."""
+    return phrases.mine_phrases(table(spark, tables_dir, "documents"))
