@@ -42,7 +42,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 NO_LANGUAGE = "und"
 LONGEST = 4
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 3 << 20
 
 FILTER_BITS = 1 << 24
 MIX = 40_503  # spreads the checksums of two words over the bit table
@@ -51,7 +51,7 @@ COUNTS = "lang string, phrase string, count long"
 
 
 class FmIndex:
-    """Burrows-Wheeler transform of a sequence of ids, with the place that each of its rows maps to.
+    """Burrows-Wheeler transform of a sequence of ids, with its rows in the order of their ids.
 
     The sequence ends with an id that occurs once.
     """
@@ -60,27 +60,32 @@ class FmIndex:
         for order, _ in suffix_orders(ids):
             self.suffixes = order
         self.before = ids[self.suffixes - 1]
-        # Rows with the same id keep their order: the usual sum of C and rank.
-        self.previous = np.empty(len(ids), np.int64)
-        self.previous[np.argsort(self.before, kind="stable")] = np.arange(len(ids))
+        # Rows with the same id keep their order, so a row's place in this list is the usual sum of C and rank.
+        size = len(ids)
+        self.by_id = (np.sort(self.before.astype(np.int64) * size + np.arange(size)) % size).astype(np.int32)
 
 
 def _extend(index: FmIndex, here: np.ndarray, other: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, ...]:
     """Every phrase by every word before it: its interval here, in the other index, and its size."""
-    ends = np.cumsum(sizes)
-    phrase = np.repeat(np.arange(len(sizes)), sizes)
-    rows = np.arange(ends[-1] if len(ends) else 0) + np.repeat(here - (ends - sizes), sizes)
-    ids = index.before[rows]
-    by_word = np.argsort(phrase * (len(index.before) + n_words) + ids, kind="stable")
-    phrase, ids = phrase[by_word], ids[by_word]
+    phrase_at = np.full(len(index.before), -1, np.int32)
+    first = np.cumsum(sizes) - sizes
+    rows = np.arange(sizes.sum()) + np.repeat(here - first, sizes)
+    phrase_at[rows] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    place = np.flatnonzero(phrase_at[index.by_id] >= 0)
+    rows = index.by_id[place]
+    phrase, ids = phrase_at[rows], index.before[rows]
     new = np.ones(len(rows), bool)
     new[1:] = (phrase[1:] != phrase[:-1]) | (ids[1:] != ids[:-1])
     at = np.flatnonzero(new)
-    sizes_after = np.diff(np.append(at, len(rows)))
-    # In the other index the phrases follow each other in the order of the added word.
-    inside = at - (ends - sizes)[phrase[at]]
-    word = ids[at] < n_words
-    return index.previous[rows[by_word[at]]][word], (other[phrase[at]] + inside)[word], sizes_after[word]
+    phrase, ids, longer = phrase[at], ids[at], np.diff(np.append(at, len(rows)))
+    # In the other index the longer phrases follow each other in the order of the added word.
+    count = max(1, len(at))
+    by_phrase = np.sort(phrase.astype(np.int64) * count + np.arange(len(at))) % count
+    passed = np.cumsum(longer[by_phrase]) - longer[by_phrase]
+    inside = np.empty(len(at), np.int64)
+    inside[by_phrase] = passed - first[phrase[by_phrase]]
+    word = ids < n_words
+    return place[at][word], (other[phrase] + inside)[word], longer[word]
 
 
 def shard_phrases(ids: np.ndarray, n_words: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,7 +93,8 @@ def shard_phrases(ids: np.ndarray, n_words: int, longest: int) -> Iterator[tuple
 
     Ids from ``n_words`` on are cuts; each occurs once, and the last id is one.
     """
-    forward, reverse = FmIndex(ids), FmIndex(np.append(ids[-2::-1], ids[-1]))
+    backwards = np.append(ids[-2::-1], ids[-1])
+    reverse, forward = FmIndex(backwards), FmIndex(ids) if longest > 2 else None
     counts = np.bincount(ids)
     at = (np.cumsum(counts) - counts)[:n_words]
     used = counts[:n_words] > 0
@@ -98,7 +104,7 @@ def shard_phrases(ids: np.ndarray, n_words: int, longest: int) -> Iterator[tuple
             right, left, sizes = _extend(reverse, right, left, sizes, n_words)
         else:
             left, right, sizes = _extend(forward, left, right, sizes, n_words)
-        yield ids[forward.suffixes[left][:, None] + np.arange(length)], sizes
+        yield backwards[reverse.suffixes[right][:, None] + np.arange(length - 1, -1, -1)], sizes
 
 
 def _bucket(lang: str, phrase: str, bits: int) -> Column:
@@ -115,13 +121,17 @@ def _bit_table(frequent: DataFrame, bits: int) -> np.ndarray:
     rows = bucket.groupBy((F.col("bucket") / 32).cast("int").alias("at")).agg(together).toArrow()
     table = np.zeros(bits // 32, np.uint32)
     table[rows["at"].to_numpy()] = rows["bits"].to_numpy().astype(np.uint32)
-    return np.unpackbits(table.view(np.uint8), bitorder="little")
+    return table
+
+
+def _is_set(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return table[buckets >> 5] >> (buckets & 31).astype(np.uint32) & 1 == 1
 
 
 def _counts(batches: Iterable[pa.RecordBatch], shard_bytes: int, tables: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
     """Phrase counts of each shard: of single words, then with their bit table of pairs, then with both of longer ones."""
     step = len(tables) + 1
-    for batch in text_slices(_joined(batches, shard_bytes), "text", shard_bytes):
+    for batch in text_slices(batches, "text", shard_bytes):
         found = split_words(batch.column("text"), BLANKS, BREAKS, ASCII_LOWER)
         if not len(found.words):
             continue
@@ -130,7 +140,8 @@ def _counts(batches: Iterable[pa.RecordBatch], shard_bytes: int, tables: tuple[n
         encoded = found.words.dictionary_encode()
         # A word of two languages is two words.
         spoken = encoded.indices.to_numpy().astype(np.int64) * len(names) + langs.indices.to_numpy()[found.text]
-        distinct, ids = np.unique(spoken, return_inverse=True)
+        numbered = pa.array(spoken).dictionary_encode()
+        distinct, ids = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
         words, lang = encoded.dictionary.take(pa.array(distinct // len(names))), distinct % len(names)
 
         def rows(phrases: np.ndarray, counts: np.ndarray, words=words, lang=lang, names=names) -> pa.RecordBatch:
@@ -145,12 +156,12 @@ def _counts(batches: Iterable[pa.RecordBatch], shard_bytes: int, tables: tuple[n
             continue
         prefixes = [f"{name} ".encode() for name in names]
         checksums = np.array([zlib.crc32(prefixes[of] + word) for of, word in zip(lang, words.to_pylist(), strict=True)], np.int64)
-        bits = len(tables[0])
-        kept = tables[0][checksums % bits][ids] > 0
+        bits = 32 * len(tables[0])
+        kept = _is_set(tables[0], checksums % bits)[ids]
         joined = kept[1:] & kept[:-1] & ~found.opens[1:]
         if step == 3:
             pairs = (checksums[ids[:-1]] % bits * MIX + checksums[ids[1:]]) % bits
-            joined &= tables[1][pairs] > 0
+            joined &= _is_set(tables[1], pairs)
         sequence = _cut(ids, joined, len(distinct), step)
         if len(sequence) > 1:
             lengths = enumerate(shard_phrases(sequence, len(distinct), 2 if step == 2 else LONGEST), start=2)
@@ -167,18 +178,6 @@ def _cut(ids: np.ndarray, joined: np.ndarray, n_words: int, shortest: int) -> np
     return np.insert(kept, ends, n_words + np.arange(len(ends)))
 
 
-def _joined(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batches of a task put together into shards: larger ones share more phrases."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= shard_bytes:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
 def frequent_phrases(
     texts: DataFrame, least: int, *, shard_bytes: int = SHARD_BYTES, filter_bits: int = FILTER_BITS
 ) -> tuple[DataFrame, DataFrame]:

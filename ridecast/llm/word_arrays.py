@@ -33,12 +33,14 @@ def split_words(texts: pa.Array, blanks: bytes, breaks: bytes = b"", letters: np
     is_break[list(breaks)] = True
 
     inside = ~is_blank[data]
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    filled = ends[:-1][ends[:-1] < ends[1:]]
-    first[filled] = inside[filled]
+    last[:-1] &= ~inside[1:]
+    filled = ends[:-1] < ends[1:]
+    for marks, places in ((first, ends[:-1][filled]), (last, ends[1:][filled] - 1)):
+        marks[places] = inside[places]
     starts = np.flatnonzero(first)
-    offsets = np.append(np.cumsum(inside, dtype=np.int64)[starts] - 1, np.count_nonzero(inside))
+    offsets = np.concatenate([[0], np.cumsum(np.flatnonzero(last) + 1 - starts)])
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters[data[inside]])]
     words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
@@ -46,7 +48,7 @@ def split_words(texts: pa.Array, blanks: bytes, breaks: bytes = b"", letters: np
     opens = np.ones(len(starts), bool)
     opens[1:] = text[1:] != text[:-1]
     if breaks:
-        passed = np.cumsum(is_break[data], dtype=np.int64)[starts]
+        passed = np.searchsorted(np.flatnonzero(is_break[data]), starts)
         opens[1:] |= passed[1:] != passed[:-1]
     return Words(words, text, opens)
 
@@ -59,29 +61,30 @@ def suffix_orders(ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     again.  Both arrays change in the next step, so keep copies.  ``ids`` should
     end with an id that occurs once.
     """
-    order = np.argsort(ids, kind="stable")
-    ranks = np.empty(len(ids), np.int64)
+    size = len(ids)
+    order = np.argsort(ids).astype(np.int32)
+    ranks = np.empty(size, np.int32)
 
     def group(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Rank the suffixes in these slots by their sorted keys; returns the slots of groups."""
+        """Rank the suffixes in these slots by their sorted keys; returns the slots of those that share one."""
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
-        ranks[order[slots]] = slots[new][np.cumsum(new) - 1]
+        ranks[order[slots]] = slots[new][np.cumsum(new, dtype=np.int32) - 1]
         alone = new.copy()
         alone[:-1] &= new[1:]
         return slots[~alone]
 
-    slots = group(np.arange(len(ids)), ids[order])
+    slots = group(np.arange(size, dtype=np.int32), ids[order])
     length = 1
     while True:
         yield order, ranks
         if not len(slots):
             return
         suffixes = order[slots]
-        following = suffixes + length
-        after = np.where(following < len(ids), ranks[np.minimum(following, len(ids) - 1)] + 1, 0)
-        keys = ranks[suffixes] * (len(ids) + 1) + after
-        by_key = np.argsort(keys, kind="stable")
+        following = suffixes.astype(np.int64) + length
+        after = np.where(following < size, ranks[np.minimum(following, size - 1)] + 1, 0)
+        keys = ranks[suffixes].astype(np.int64) * (size + 1) + after
+        by_key = np.argsort(keys)
         order[slots] = suffixes[by_key]
         slots = group(slots, keys[by_key])
         length *= 2
