@@ -104,3 +104,14 @@ def local_midnight(day: str) -> Column:
     return F.lit(datetime.combine(date.fromisoformat(day), datetime.min.time()).isoformat(" ")).cast(
         T.TimestampNTZType()
     )
+
+
+def to_micros(utc: Column | str) -> Column:
+    """A UTC instant as microseconds since 1970."""
+    return ((_col(utc) - _epoch_ntz()).cast(T.DecimalType(20, 6)) * 1_000_000).cast(T.LongType())
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The UTC instant that lies this many microseconds after 1970."""
+    seconds = (_col(micros).cast(T.DecimalType(20, 0)) / 1_000_000).cast(T.DecimalType(18, 6))
+    return _epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

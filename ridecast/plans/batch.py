@@ -19,6 +19,7 @@ Scale notes for the full run over a very large trip table:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from ridecast.config import Period, TripLimits
 from ridecast.functions.rules import REASONS_COLUMN
 from ridecast.operators import checks, duplicates, enrich, reports, validation
 from ridecast.sinks.dated import read_dates, replace_dates
-from ridecast.sinks.quarantine import overwrite_quarantine
+from ridecast.sinks.quarantine import is_written, overwrite_quarantine
 from ridecast.sources import feed
 
 
@@ -194,18 +195,26 @@ def report_table(result: RunResult) -> DataFrame:
 
 
 def publish_enriched_trips(
-    trips: DataFrame, feed_files: DataFrame, path: str, period: Period | None = None, limits: TripLimits | None = None
+    trips: DataFrame,
+    feed_files: DataFrame,
+    path: str,
+    period: Period | None = None,
+    limits: TripLimits | None = None,
+    *,
+    allow_gaps: bool = False,
 ) -> DataFrame:
     """Replace the period's dates in the lasting table of enriched trips at ``path``; return them read back.
 
     All gates of the whole run come before the first write, so a stopped run
-    leaves the table as it was.
+    leaves the table as it was.  ``allow_gaps`` publishes trips of hours without
+    weather too, with null readings.
     """
     period = period or Period()
     accepted_obs = validation.clean_observations(
         validation.validate_observations(feed.load_weather_feed(feed_files), period.zone)
     )
-    checks.require_full_calendar(accepted_obs, period)
+    if not allow_gaps:
+        checks.require_full_calendar(accepted_obs, period)
     hours = checks.require_unique_hours(accepted_obs)
     enriched = enrich.enrich_trips(validation.accepted_trips(trips, period, limits), accepted_obs, hours=hours)
     dated = enriched.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
@@ -218,14 +227,19 @@ def replay_quarantined_trips(
 ) -> DataFrame:
     """Validate quarantined trips again; release those that now pass and keep the rest with fresh reasons.
 
-    Both parts are complete under ``work``, a new folder, before the quarantine
-    is overwritten, so a failure in between loses no trip.
+    ``work`` is a folder of this replay alone.  Both parts are complete in it
+    before the quarantine is overwritten.  If the replay is stopped, even in the
+    middle of that, calling it again with the same folder finishes it without
+    reading the quarantine, so no trip is lost.
     """
-    trips = validation.unvalidated_trips(spark.read.parquet(quarantine))
-    released = overwrite_quarantine(validation.accepted_trips(trips, period, limits), f"{work}/released")
-    kept = overwrite_quarantine(validation.rejected_trips(trips, period, limits), f"{work}/kept")
-    overwrite_quarantine(kept, quarantine)
-    return released
+    if not is_written(spark, f"{work}/kept"):
+        trips = validation.unvalidated_trips(spark.read.parquet(quarantine))
+        overwrite_quarantine(validation.accepted_trips(trips, period, limits), f"{work}/released")
+        overwrite_quarantine(validation.rejected_trips(trips, period, limits), f"{work}/kept")
+    if not is_written(spark, f"{work}/finished"):
+        overwrite_quarantine(spark.read.parquet(f"{work}/kept"), quarantine)
+        spark.range(1).write.mode("overwrite").parquet(f"{work}/finished")
+    return spark.read.parquet(f"{work}/released")
 
 
 def enrich_trips_with_merged_feed(
@@ -237,14 +251,47 @@ def enrich_trips_with_merged_feed(
     the accepted observations of an hour those received last count; the job
     fails when that leaves more than one.
     """
+    merged, hours = merged_observations(feed_files, resent_files, period.zone)
+    return enrich.enrich_trips(validation.accepted_trips(trips, period, limits), merged, hours=hours)
+
+
+def merged_observations(feed_files: DataFrame, resent_files: DataFrame, zone: str) -> tuple[DataFrame, int]:
+    """One accepted observation per hour, the one received last, and the number of hours."""
     main = feed.load_weather_feed(feed_files, keep=("received_at",))
-    accepted = validation.clean_observations(validation.validate_observations(main, period.zone))
-    resent = accepted_from_passing_files(resent_files, period.zone, keep=("received_at",))
+    accepted = validation.clean_observations(validation.validate_observations(main, zone))
+    resent = accepted_from_passing_files(resent_files, zone, keep=("received_at",))
     merged = duplicates.latest_observations(accepted.unionByName(resent))
     hours, most = merged.agg(F.count(F.lit(1)), F.max("reading_count")).first()
     if most and most > 1:
         raise checks.DuplicateHourError(f"After merging, an hour still has {most} observations received at the same time.")
-    return enrich.enrich_trips(validation.accepted_trips(trips, period, limits), merged, hours=hours)
+    return merged, hours
+
+
+def apply_weather_corrections(spark: SparkSession, path: str, feed_files: DataFrame, resent_files: DataFrame, zone: str) -> DataFrame:
+    """Give the published trips at ``path`` the merged feed's readings; rewrite only dates on which one differs.
+
+    Returns those dates with their trips and changed trips.  The first pass reads
+    only the readings; the second one reads and writes only the dates found.
+    """
+    merged, hours = merged_observations(feed_files, resent_files, zone)
+    published = spark.read.parquet(path)
+    names = [*enrich.INSTANT_COLUMNS, *enrich.INTERVAL_COLUMNS]
+    readings = enrich.hourly_readings(merged).select(F.col("hour").alias("pickup_hour"), *[F.col(name).alias(f"new_{name}") for name in names])
+    corrected = published.join(enrich.bounded_broadcast(readings, 2 * hours), "pickup_hour", "left")
+    changed = reduce(Column.__or__, [~F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in names])
+    dates = (
+        corrected.groupBy("pickup_date")
+        .agg(F.count(F.lit(1)).alias("trip_count"), F.count_if(changed).alias("changed_count"))
+        .filter("changed_count > 0")
+    )
+    # At most one row per day of the table.
+    found = spark.createDataFrame(dates.collect(), dates.schema)
+    days = [row.pickup_date for row in found.collect()]
+    if days:
+        columns = [F.col(f"new_{name}").alias(name) if name in names else F.col(name) for name in published.columns]
+        rows = corrected.filter(F.col("pickup_date").isin(days)).select(columns).hint("rebalance", F.col("pickup_date"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_date").parquet(path)
+    return found
 
 
 def validate_and_quarantine_trips(

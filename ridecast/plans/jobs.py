@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridecast.config import Period, TripLimits
 from ridecast.functions.times import at_fixed_offset, strict_label, utc_to_local
-from ridecast.operators import checks, duplicates, enrich, hourly, reports, validation
+from ridecast.operators import checks, demand, duplicates, enrich, fares, hourly, reports, validation
 from ridecast.plans import batch
 from ridecast.plans.storage import job_dir, table
 from ridecast.sinks.quarantine import overwrite_quarantine, write_versioned_quarantine
@@ -351,6 +351,40 @@ def daily_revenue_and_refunds(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.daily_revenue_and_refunds(_trips(spark, tables_dir), Period(), TripLimits())
 
 
+def match_refunds_to_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds with the charges that they reverse; the trips that still count are written to a table."""
+    out = job_dir(spark, "match_refunds_to_charges", tables_dir)
+    trips = _trips(spark, tables_dir)
+    matches = fares.match_refunds_to_charges(trips, Period(), TripLimits())
+    matches.write.mode("overwrite").parquet(f"{out}/matches")
+    matches = spark.read.schema(matches.schema).parquet(f"{out}/matches")
+    fares.without_reversed_trips(trips, matches, Period(), TripLimits()).write.mode("overwrite").parquet(f"{out}/counting_trips")
+    return matches
+
+
+def unusual_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted trips whose fare is far above what others pay on the same route."""
+    return fares.unusual_fares(_accepted_trips(spark, tables_dir), list(TRIP_COLUMNS))
+
+
+def taxis_on_the_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, how many taxis carry passengers at once, at the peak and on average."""
+    return demand.taxis_on_the_road(_accepted_trips(spark, tables_dir), Period())
+
+
+def demand_by_weather_spell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of each wet or dry spell against what is usual for its weekdays and hours."""
+    accepted = validation.accepted_trips(_trips(spark, tables_dir), SEASON, TripLimits())
+    series = hourly.hourly_trip_weather_series(accepted, _accepted_obs(spark, tables_dir), SEASON)
+    return demand.demand_by_weather_spell(series)
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str, start: str = "2024-03-25") -> DataFrame:
+    """Hourly pickups of each zone in the week from ``start``, predicted from the trips before it."""
+    accepted = validation.accepted_trips(_trips(spark, tables_dir), SEASON, TripLimits())
+    return demand.forecast_zone_demand(accepted, SEASON, start)
+
+
 # ---------------------------------------------------------------- duplicates and resends
 
 
@@ -410,6 +444,14 @@ def publish_enriched_trips(spark: SparkSession, tables_dir: str, period: Period
     return batch.publish_enriched_trips(_trips(spark, tables_dir), _feed(spark, tables_dir), f"{out}/enriched_trips", period)
 
 
+def apply_weather_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all months' enriched trips, then repair those that resent weather files change; return the repaired dates."""
+    path = f"{job_dir(spark, 'apply_weather_corrections', tables_dir)}/enriched_trips"
+    files, resends = _feed(spark, tables_dir), table(spark, tables_dir, RESENDS)
+    batch.publish_enriched_trips(_trips(spark, tables_dir), files, path, SEASON, allow_gaps=True)
+    return batch.apply_weather_corrections(spark, path, files, resends, SEASON.zone)
+
+
 def replay_quarantined_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine trips under the default period, then release those that a longer period accepts."""
     out = job_dir(spark, "replay_quarantined_trips", tables_dir)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridecast.config import Period
@@ -16,13 +16,15 @@ from ridecast.config import Period
 
 def replace_dates(frame: DataFrame, path: str, column: str, period: Period) -> None:
     """Replace the dates of ``period`` in the table at ``path`` with the rows of ``frame``."""
+    # The pass that writes the rows also tells which dates have any.
+    written = Observation()
     # Few files per date, while Spark still splits a date that is much larger than others.
-    rows = frame.hint("rebalance", F.col(column))
+    rows = frame.hint("rebalance", F.col(column)).observe(written, F.collect_set(column).alias("days"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
     start, end = date.fromisoformat(period.start), date.fromisoformat(period.end)
     days = {start + timedelta(days=day) for day in range((end - start).days)}
     # Spark leaves dates alone that get no rows, so those are emptied by themselves.
-    filled = {row[0] for row in frame.select(column).distinct().collect()}
+    filled = set(written.get["days"])
     nothing = frame.sparkSession.createDataFrame([], frame.drop(column).schema)
     for day in sorted(days - filled):
         nothing.write.mode("overwrite").parquet(f"{path}/{column}={day}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RUN_COLUMN = "run_id"
@@ -25,6 +25,12 @@ def overwrite_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the dataset at ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_versioned_quarantine(rejected: DataFrame, root: str, run_id: str) -> DataFrame:
     """Write this run's rejected rows under ``root`` as partition ``run_id``.
 

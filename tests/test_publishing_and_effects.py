@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridecast import Period, TripLimits
 from ridecast.operators import checks, duplicates, hourly, validation
 from ridecast.plans import batch, jobs
+from ridecast.sinks.quarantine import overwrite_quarantine
 from support import bag
 
 
@@ -62,6 +63,44 @@ def test_replay_divides_the_quarantine(spark, tables, scratch):
     assert bag(jobs.replay_quarantined_trips(spark, tables).collect()) == bag(released.collect())
 
 
+def test_a_replay_stopped_in_its_last_write_loses_no_trip(spark, tiny, scratch, monkeypatch):
+    path, work = str(scratch / "stopped"), str(scratch / "stopped-replay")
+    batch.validate_and_quarantine_trips(spark.read.parquet(f"{tiny}/taxi_trips.parquet"), path)
+    before = spark.read.parquet(path).count()
+
+    def stop_at_the_quarantine(rows, folder):
+        if folder == path:
+            rows.limit(0).write.mode("overwrite").parquet(folder)
+            raise KeyboardInterrupt
+        return overwrite_quarantine(rows, folder)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(batch, "overwrite_quarantine", stop_at_the_quarantine)
+        batch.replay_quarantined_trips(spark, path, work, jobs.SEASON, TripLimits())
+    assert spark.read.parquet(path).isEmpty()
+    for _ in range(2):
+        released = batch.replay_quarantined_trips(spark, path, work, jobs.SEASON, TripLimits())
+        assert released.count() + spark.read.parquet(path).count() == before
+
+
+def test_corrections_repair_only_the_dates_they_change(spark, tiny, scratch):
+    path = str(scratch / "corrected")
+    trips, files, resends = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in (jobs.TRIPS, jobs.FEED, jobs.RESENDS))
+    before = batch.publish_enriched_trips(trips, files, path, jobs.SEASON, allow_gaps=True).collect()
+    written = {day: sorted(file.name for file in (scratch / "corrected" / f"pickup_date={day}").iterdir()) for day in {r.pickup_date for r in before}}
+    changed = {row.pickup_date: row for row in batch.apply_weather_corrections(spark, path, files, resends, jobs.SEASON.zone).collect()}
+    after = spark.read.parquet(path)
+    assert bag(after.drop("pickup_date").collect()) == bag(jobs.enrich_trips_with_merged_feed(spark, tiny).collect())
+    gone = bag(before) - bag(after.select(before[0].__fields__).collect())
+    assert changed and Counter(row[-1] for row in gone.elements()) == {day: row.changed_count for day, row in changed.items()}
+    totals = Counter(row.pickup_date for row in before)
+    assert all(row.trip_count == totals[day] for day, row in changed.items())
+    for day, names in written.items():
+        now = sorted(file.name for file in (scratch / "corrected" / f"pickup_date={day}").iterdir())
+        assert (now != names) == (day in changed)
+    assert batch.apply_weather_corrections(spark, path, files, resends, jobs.SEASON.zone).isEmpty()
+
+
 def test_the_observation_received_last_counts(spark):
     rows = [
         ("2024-03-01 05:00:00", "2024-03-02 00:00:00", 4.0, 3, 0.2),
