@@ -2,12 +2,17 @@
 
 Documents are sets of word shingles.  A tree branches documents by selected
 minwise tokens: those that share the least shingle under the tree's first hash
-functions meet in a node, and a node that is too large branches again by its
-next function.  Nodes that fit a task are compared completely.  Two sets of similarity
-s share a minwise token with probability s, so one tree finds a pair with
-probability of at least s to the power of its depth, and independent trees
+functions meet in a node.  Nodes that fit a task are compared completely.  Two
+sets of similarity s share a minwise token with probability s, so one tree finds
+a pair with a probability of s to the power of its depth, and independent trees
 raise this to the wanted recall (0.8, depth 2, ten trees: 0.9999).
 
+A node that is too large branches twice, by two more functions.  A pair then
+stays together in at least one branch often enough that its chance never falls
+below 0.93 of that in the node, however deep the tree gets.  A branch that keeps
+more than half of its node holds documents that are nearly the same; branching
+would not part them, so they are compared completely over several tasks.
+
 1. Documents with the same set become one; copies never meet in pairs.
 2. In the nodes, signatures propose links with a margin below the limit.
 3. Proposed links form blocks, and in them full sets decide.  A block that fits
@@ -26,6 +31,7 @@ table gives no rows.  Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,33 +98,36 @@ def _sketches(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, text_hash long, n_shingles long, set_key binary, signature binary")
 
 
-def _bounded_nodes(rows: DataFrame, group: Column, weight: Column, limit: int) -> DataFrame:
-    """Adds ``node``, one row per tree, with nodes of at most about ``limit`` in weight.
-
-    Nodes over the limit branch by one more minwise token, as often as the
-    signature allows; documents that still share a node are almost the same and
-    are dealt out at random, differently in every tree.
-    """
-    rows = rows.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
-    done = None
+def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes that fit a task, and those, as ``root``, that have to be compared over several."""
+    tree = F.explode(F.array(*map(F.lit, range(TREES)))).alias("tree")
+    rows = sets.select("rep", "signature", tree).withColumn("node", F.xxhash64("tree", _path(FIRST_DEPTH)))
+    rows = rows.select("rep", "signature", "node", F.lit(None).cast("long").alias("parent_rows"))
+    fitting, crowded = [], []
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        path = F.substring("signature", F.lit(1), F.lit(0)) if not depth else _path(depth)
-        keyed = rows.withColumn("node", F.xxhash64(group, "tree", path))
-        sizes = keyed.groupBy("node").agg(F.sum(weight).alias("size"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
-        sized = keyed.join(sizes, "node")
-        fitting = sized.where(F.col("size") <= limit).drop("size")
-        done = fitting if done is None else done.union(fitting)
-        large = sizes.where(F.col("size") > limit)
-        if large.isEmpty():
-            return done
-        rows = stored(sized.where(F.col("size") > limit), "large-nodes")
-        if depth == LAST_DEPTH:
-            parts = F.ceil(F.col("size") / limit)
-            key = next(name for name in ("rep", "doc_id") if name in rows.columns)
-            dealt = F.xxhash64("node", F.pmod(F.xxhash64("tree", key), parts))
-            return done.union(rows.withColumn("node", dealt).drop("size").select(done.columns))
-        rows = rows.drop("node", "size")
-    return done
+        sizes = rows.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1")
+        sized = rows.join(sizes, "node")
+        fitting.append(sized.where(F.col("rows") <= NODE_ROWS).select("rep", "signature", "node"))
+        if sizes.where(F.col("rows") > NODE_ROWS).isEmpty():
+            break
+        large = stored(sized.where(F.col("rows") > NODE_ROWS), "large-nodes")
+        alike = F.lit(depth == LAST_DEPTH) | F.coalesce(2 * F.col("rows") > F.col("parent_rows"), F.lit(False))
+        crowded.append(large.where(alike).select("rep", "signature", F.col("node").alias("root")))
+        # All documents of a node take the same functions, and each branch another one.
+        branch = F.explode(F.array(F.lit(0), F.lit(1))).alias("branch")
+        branched = large.where(~alike).select("rep", "signature", "node", F.col("rows").alias("parent_rows"), branch)
+        token = F.expr(f"substring(signature, cast(1 + 4 * pmod(xxhash64(node, branch), {HASHES}) as int), 4)")
+        rows = branched.select("rep", "signature", F.xxhash64("node", "branch", token).alias("node"), "parent_rows")
+    return reduce(DataFrame.union, fitting), reduce(DataFrame.union, crowded) if crowded else None
+
+
+def _parts_of_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``node``: the documents of each block that share minwise tokens, dealt out where they do not fit a task."""
+    rows = members.withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
+    rows = rows.withColumn("branch", F.xxhash64("root", "tree", _path(FIRST_DEPTH)))
+    parts = rows.groupBy("branch").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    place = F.pmod(F.xxhash64("tree", "rep"), F.col("parts"))
+    return rows.join(parts, "branch").withColumn("node", F.xxhash64("branch", place))
 
 
 def _path(depth: int) -> Column:
@@ -166,7 +175,8 @@ def _propose(limit: float) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]
         def alike(at: int) -> np.ndarray:
             return (signatures == signatures[at]).mean(axis=1) >= limit
 
-        return _connecting_links(ids, np.arange(len(ids)), 0, alike)
+        _, root = np.unique(group.column("known").to_numpy(), return_inverse=True)
+        return _connecting_links(ids, root, 0, alike)
 
     return connect
 
@@ -242,8 +252,7 @@ def _meeting(chosen: DataFrame, members: DataFrame) -> DataFrame:
 
 def _links_of_large_blocks(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links that connect all that are linked in blocks too large for one task."""
-    parts = _bounded_nodes(members, F.col("root"), F.col("n_shingles"), BLOCK_SHINGLES)
-    links = stored(compare(parts.withColumn("known", F.col("rep"))), "block-links")
+    links = stored(compare(_parts_of_blocks(members).withColumn("known", F.col("rep"))), "block-links")
     for hubs_only in (True, False):
         known = connected_components(links).select(F.col("member").alias("rep"), F.col("root").alias("known"))
         placed = stored(members.join(known, "rep", "left").withColumn("known", F.coalesce("known", "rep")), "block-members")
@@ -280,8 +289,18 @@ def find_near_duplicates(
         .select("set_key", F.col("first.doc_id").alias("rep"), F.col("first.text_hash").alias("rep_hash"), "n_shingles", "signature"),
         "sets",
     )
-    nodes = _bounded_nodes(sets.select("rep", "signature"), F.lit(0), F.lit(1), NODE_ROWS)
-    blocks = connected_components(_by_node(nodes, _propose(percent / 100 - MARGIN)))
+    propose = _propose(percent / 100 - MARGIN)
+    nodes, crowded = _tree_nodes(sets)
+    proposed = _by_node(nodes.withColumn("known", F.col("rep")), propose)
+    if crowded is not None:
+        # A signature takes its share of a node, as a document's shingles do of a block.
+        share = F.lit(BLOCK_SHINGLES / NODE_ROWS).alias("n_shingles")
+        signatures = sets.select("rep", "signature")
+        alike = crowded.select("rep", F.lit(0).alias("rep_hash"), "signature", share, "root")
+        proposed = proposed.union(
+            _links_of_large_blocks(alike, lambda parts: _by_node(parts.select("rep", "known", "node").join(signatures, "rep"), propose))
+        )
+    blocks = connected_components(proposed)
 
     members = blocks.withColumnRenamed("member", "rep").join(sets, "rep")
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("size"))

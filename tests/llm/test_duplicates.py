@@ -55,7 +55,22 @@ def test_branching_keeps_the_links_of_large_groups(copies, monkeypatch):
     monkeypatch.setattr(near_dedup, "NODE_ROWS", 3)
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
     branched = {r.doc_id: r.component_id for r in near_dedup.find_near_duplicates(copies, words_each=4).collect()}
-    assert sum(whole[k] == branched[k] for k in whole) >= 0.97 * len(whole)
+    assert branched == whole
+
+
+def test_crowded_nodes_keep_their_recall(spark, monkeypatch):
+    """Pairs just over the limit among many texts that share a long passage, in nodes far over their bound."""
+    rng = random.Random(9)
+    passage, texts = words(rng, 120), []
+    for _ in range(300):
+        own = words(rng, 80)
+        changed = [*own[:-14], *words(rng, 14)]  # 182 of 210 shingles are shared
+        texts += [" ".join([*passage, *part]) for part in (own, changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_dedup, "NODE_ROWS", 40)
+    found = {r.doc_id: r.component_id for r in near_dedup.find_near_duplicates(docs).collect()}
+    assert sum(found[k] == k - k % 2 for k in found) >= 0.99 * len(found)
+    assert all(component in (k, k - k % 2) for k, component in found.items())
 
 
 def test_large_blocks_are_compared_completely(spark, monkeypatch):
@@ -82,7 +97,7 @@ def test_a_chain_joins_two_large_groups_of_a_node():
     right_end[48:84] = right[48:84] = 2
     right[84:120] = 3
     signatures = [*[left] * 40, left_end, *[right] * 40, right_end]
-    node = pa.table({"rep": range(82), "tree": [0] * 82, "signature": [found.tobytes() for found in signatures]})
+    node = pa.table({"rep": range(82), "known": range(82), "signature": [found.tobytes() for found in signatures]})
     group = {0}
     links = list(zip(*near_dedup._propose(0.68)(node), strict=True))
     for _ in signatures:
