@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ridecast.llm.common import text_slices, texts_of
+from ridecast.llm.word_ids import ENTRY_BYTES, LONGEST_KEPT, TABLE_BYTES
 
 SPACE = "▁"  # how the model writes a space
-MOST_WORDS = 500_000  # the tables of words and token pairs are emptied at this size; costs time only
+MOST_PAIRS = 500_000  # the table of token pairs is emptied at this size; costs time only
 # Words as the model sees them: spaces belong to the word after them, and a line end stands alone.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -47,10 +49,11 @@ class PrefixCounts(dict):
         self.longest = max(map(len, self.pieces))
         self.follows: dict[tuple[str, str], bool] = {}
         self.totals = Totals(self)
+        self.held = 0
 
     def _may_follow(self, before: str, token: str) -> bool:
         """Whether the two tokens stay as they are when encoded together."""
-        if len(self.follows) >= MOST_WORDS:
+        if len(self.follows) >= MOST_PAIRS:
             self.follows.clear()
         # The model puts a space before a text; a line end keeps it apart from the pair.
         pieces = self.model.encode("\n" + before + token, out_type=str)[2:]
@@ -78,10 +81,14 @@ class PrefixCounts(dict):
         return array("I", counts[1:])
 
     def __missing__(self, word: str) -> array:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = self._count(word)
-        return self[word]
+        counts = self._count(word)
+        if len(word) <= LONGEST_KEPT:
+            self.held += getsizeof(word) + getsizeof(counts) + ENTRY_BYTES
+            if self.held > TABLE_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = counts
+        return counts
 
     def words(self, text: str) -> list[str]:
         """The text's words with the spaces before them; the first one has one space more."""
@@ -101,7 +108,6 @@ class PrefixCounts(dict):
         # The space in front of the text is no character of its own.
         return np.delete(np.concatenate(counts), 1) if text else counts[0]
 
-
     def longest_within(self, text: str, budget: int) -> int:
         """Characters in the longest start of the text that has at most ``budget`` tokens."""
         tokens, characters = 0, -1  # the space in front of the text is no character of its own
@@ -120,12 +126,17 @@ class Totals(dict):
     def __init__(self, prefixes: PrefixCounts):
         super().__init__()
         self.prefixes = prefixes
+        self.held = 0
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        self[word] = self.prefixes._count(word)[-1]
-        return self[word]
+        total = self.prefixes._count(word)[-1]
+        if len(word) <= LONGEST_KEPT:
+            self.held += getsizeof(word) + getsizeof(total) + ENTRY_BYTES
+            if self.held > TABLE_BYTES:
+                self.clear()
+                self.held = 0
+            self[word] = total
+        return total
 
 
 @cache

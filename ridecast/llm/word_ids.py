@@ -12,12 +12,16 @@ from __future__ import annotations
 import string
 from array import array
 from functools import cache
+from sys import getsizeof
 
 from tokenizers import Tokenizer
 
-# Words per generation of the table.  When one is full the generation before it
-# is forgotten; that costs time, never ids.
-MOST_WORDS = 350_000
+# Memory of one generation of the table.  When it is full the generation before
+# it is forgotten; that costs time, never ids.
+TABLE_BYTES = 64 << 20
+ENTRY_BYTES = 100  # an entry's place in the table, beside its word and its ids
+# Longer ones, such as paragraphs of languages without spaces, hardly come back.
+LONGEST_KEPT = 64
 
 
 class WordIds(dict):
@@ -26,6 +30,7 @@ class WordIds(dict):
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.before: dict[str, bytes] = {}
+        self.held = 0
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.by_word = self._whole("to be, or!!") == b"".join(map(self._whole, ("to", "be", ",", "or", "!!")))
@@ -44,11 +49,14 @@ class WordIds(dict):
         return forms
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_KEPT:
+            return self._word(word)
         ids = self.before.get(word)
         if ids is None:
             ids = self._word(word)
-        if len(self) >= MOST_WORDS:
-            self.before = dict(self)
+        self.held += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
+        if self.held > TABLE_BYTES:
+            self.before, self.held = dict(self), 0
             self.clear()
         self[word] = ids
         return ids

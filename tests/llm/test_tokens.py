@@ -1,4 +1,6 @@
 import io
+import random
+from sys import getsizeof
 from itertools import accumulate
 
 import numpy as np
@@ -6,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from ridecast.llm import token_counts, word_ids
 from ridecast.llm.packing import OpenSequences, pack_documents
 from ridecast.llm.token_counts import count_tokens, prefix_token_counts
 from ridecast.llm.token_files import Segment, read_token_files, write_segment, write_token_files
@@ -81,3 +84,24 @@ def test_counts_equal_the_encoder_at_every_prefix(odd_documents, no_documents, t
         text = texts[row.doc_id]
         assert row.prefix_tokens == [len(model.encode(text[:k])) for k in range(len(text) + 1)]
     assert count_tokens(no_documents, model_file).isEmpty()
+
+
+def test_word_tables_stay_under_their_bound(words, tokenizer_dir, monkeypatch):
+    """Texts without spaces are one long word each; short new words go on filling the tables."""
+    rng = random.Random(5)
+    texts = ["".join(map(chr, rng.choices(range(0x4E00, 0x9000), k=1_500))) for _ in range(60)]
+    texts += [" ".join("".join(rng.choices("abcdeé", k=rng.randint(3, 9))) for _ in range(200)) for _ in range(60)]
+    bound = 200_000
+    for module in (word_ids, token_counts):
+        monkeypatch.setattr(module, "TABLE_BYTES", bound)
+    ids, tokenizer = word_ids.WordIds(words), Tokenizer.from_file(words)
+    counts, pieces = token_counts.PrefixCounts(f"{tokenizer_dir}/piece_bpe_32k.model"), SentencePieceProcessor(f"{tokenizer_dir}/piece_bpe_32k.model")
+
+    def size(table):
+        return sum(getsizeof(word) + getsizeof(value) for word, value in table.items())
+
+    for text in texts:
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert counts.total(text) == len(pieces.encode(text)) == counts.all_prefixes(text)[-1]
+        assert max(map(size, (ids, ids.before, counts, counts.totals))) <= bound
+    assert ids.before
