@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 # Memory of one generation of the table.  When it is full the generation before
 # it is forgotten; that costs time, never ids.
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 80 << 20
 ENTRY_BYTES = 100  # an entry's place in the table, beside its word and its ids
 # Longer ones, such as paragraphs of languages without spaces, hardly come back.
 LONGEST_KEPT = 64
