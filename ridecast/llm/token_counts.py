@@ -32,7 +32,7 @@ from ridecast.llm.common import text_slices, texts_of
 from ridecast.llm.word_ids import ENTRY_BYTES, LONGEST_KEPT
 
 SPACE = "▁"  # how the model writes a space
-TABLE_BYTES = 128 << 20  # memory of the table of token counts; when full it is emptied, which costs time only
+TABLE_BYTES = 256 << 20  # memory of the table of token counts; when full it is emptied, which costs time only
 MOST_PAIRS = 500_000  # the table of token pairs is emptied at this size; costs time only
 # Words as the model sees them: spaces belong to the word after them, and a line end stands alone.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
