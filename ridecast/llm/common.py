@@ -29,11 +29,15 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` once to the shared folder and read it back.
 
     This cuts the lineage: later steps re-read files instead of recomputing,
-    also after an executor is lost.
+    also after an executor is lost.  The files go when the application ends.
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    try:
+        frame.write.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(frame.schema).parquet(path)
 
 
