@@ -8,7 +8,8 @@ attached independently:
   stamp totals the preceding hour.
 
 This is an exact bucket match, not an as-of join: an earlier reading is never
-carried forward and a missing reading stays null.
+carried forward and a missing reading stays null.  :func:`last_known_readings`
+is for those who want temperature and weather code carried over short gaps.
 
 Plan: both alignments are folded into one small "hourly readings" table (one
 row per hour, built from the observations alone), so the large trip table goes
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecast.functions.times import floor_hour, one_hour
+from ridecast.functions.times import elapsed_seconds, floor_hour, one_hour
 from ridecast.operators.checks import require_unique_hours
 from ridecast.operators.validation import source_columns
 
@@ -106,3 +107,41 @@ def enrich_trips(accepted_trips: DataFrame, accepted_obs: DataFrame, *, hours: i
         hours = require_unique_hours(accepted_obs)
     readings = hourly_readings(accepted_obs)
     return _attach(with_pickup_hour(accepted_trips), readings, INSTANT_COLUMNS + INTERVAL_COLUMNS, 2 * hours)
+
+
+def readings_in_force(accepted: DataFrame, max_age_hours: int) -> DataFrame:
+    """Per hour the latest reading stamped at it or at most ``max_age_hours`` before it.
+
+    Columns: hour, temperature_2m, weather_code, observed_utc.  Each observation is
+    emitted under every hour that it may serve and the latest of an hour wins, so
+    neither a range join nor a pass through all hours in order is needed.
+    """
+    age = F.explode(F.sequence(F.lit(0), F.lit(max_age_hours))).alias("age")
+    served = accepted.select("time_utc", F.struct(*INSTANT_COLUMNS, F.col("time_utc").alias("observed_utc")).alias("reading"), age)
+    latest = served.groupBy((F.col("time_utc") + F.col("age") * one_hour()).alias("hour")).agg(
+        F.max_by("reading", "time_utc").alias("reading")
+    )
+    return latest.select("hour", "reading.*")
+
+
+def last_known_readings(
+    accepted_trips: DataFrame, accepted_obs: DataFrame, max_age_hours: int, *, hours: int | None = None
+) -> DataFrame:
+    """Each accepted trip with the last temperature and weather code known at its pickup hour.
+
+    A reading of the pickup hour itself is taken as it is, also without a weather
+    code; where there is none, the latest one up to ``max_age_hours`` older stands
+    in.  Precipitation is a total of its own hour and is not carried forward.
+    Columns: source trip columns, pickup_utc, pickup_hour, temperature_2m,
+    weather_code, observed_utc and reading_age_hours (0 for the own hour); the last
+    four are null where no reading is recent enough.
+    """
+    if max_age_hours < 0:
+        raise ValueError(f"The age of a reading cannot be limited to {max_age_hours} hours.")
+    if hours is None:
+        hours = require_unique_hours(accepted_obs)
+    readings = readings_in_force(accepted_obs, max_age_hours)
+    columns = (*INSTANT_COLUMNS, "observed_utc")
+    trips = _attach(with_pickup_hour(accepted_trips), readings, columns, hours * (max_age_hours + 1))
+    age = elapsed_seconds("observed_utc", "pickup_hour") / 3600
+    return trips.withColumn("reading_age_hours", age.cast("int"))

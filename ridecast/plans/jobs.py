@@ -260,6 +260,12 @@ def enrich_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _enriched(spark, tables_dir)
 
 
+def last_known_weather(spark: SparkSession, tables_dir: str, max_age_hours: int = 3) -> DataFrame:
+    """Accepted trips of all months with the last temperature and weather code known at their pickup hour."""
+    accepted = validation.accepted_trips(_trips(spark, tables_dir), SEASON, TripLimits())
+    return enrich.last_known_readings(accepted, _accepted_obs(spark, tables_dir), max_age_hours)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -1,9 +1,13 @@
+from bisect import bisect_right
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from ridecast.config import Period
 from ridecast.operators import checks, enrich
+from ridecast.plans import jobs
+from support import bag
 
 OBS_SCHEMA = "time_utc timestamp_ntz, temperature_2m double, weather_code int, precipitation double"
 
@@ -109,3 +113,41 @@ def test_large_readings_are_not_broadcast(spark):
     assert enrich.bounded_broadcast(frame, enrich.MAX_BROADCAST_HOURS + 1) is frame
     assert enrich.bounded_broadcast(frame, None) is frame
     assert enrich.bounded_broadcast(frame, 10) is not frame
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("max_age_hours", [0, 3])
+def test_last_known_reading_of_every_trip(spark, request, which, max_age_hours):
+    """Against a search in sorted readings, with gaps of up to six hours cut into the feed."""
+    tables = request.getfixturevalue(which)
+    trips = jobs.clean_trips(spark, tables)
+    observations = jobs.clean_observations(spark, tables).where("hour(time_utc) not in (3, 9, 10, 14, 15, 16, 17, 18, 19)")
+    readings = sorted((row.time_utc, row.temperature_2m, row.weather_code) for row in observations.collect())
+    expected, ages = Counter(), Counter()
+    for trip in enrich.with_pickup_hour(trips).collect():
+        place = bisect_right(readings, trip.pickup_hour, key=lambda reading: reading[0]) - 1
+        found = (None,) * 4
+        if place >= 0 and (age := (trip.pickup_hour - readings[place][0]) // timedelta(hours=1)) <= max_age_hours:
+            found = (*readings[place][1:], readings[place][0], age)
+        ages[found[3]] += 1
+        expected.update(bag([(*trip, *found)]))
+    assert bag(enrich.last_known_readings(trips, observations, max_age_hours).collect()) == expected
+    assert set(ages) == {None, *range(max_age_hours + 1)}
+
+
+def test_last_known_reading_without_observations_or_with_a_bad_limit(spark, tiny):
+    trips, observations = jobs.clean_trips(spark, tiny), _january(spark)
+    found = enrich.last_known_readings(trips, observations.where("false"), 3)
+    assert found.count() == found.where("observed_utc is null and reading_age_hours is null").count() == trips.count()
+    with pytest.raises(ValueError, match="-1 hours"):
+        enrich.last_known_readings(trips, observations, -1)
+    with pytest.raises(checks.DuplicateHourError):
+        enrich.last_known_readings(trips, observations.union(observations), 3)
+
+
+def test_missing_hours_of_the_feed_are_bridged(spark, small):
+    """Trips of all months: only those in hours that the feed lacks get an older reading."""
+    rows = jobs.last_known_weather(spark, small)
+    hours = {row.time_utc for row in jobs.clean_observations(spark, small).collect()}
+    ages = {(row.pickup_hour in hours, row.reading_age_hours == 0) for row in rows.select("pickup_hour", "reading_age_hours").distinct().collect()}
+    assert ages == {(True, True), (False, False)}
