@@ -173,7 +173,7 @@ def _propose(limit: float) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]
         signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint32).reshape(len(ids), HASHES)
 
         def alike(at: int) -> np.ndarray:
-            return (signatures == signatures[at]).mean(axis=1) >= limit
+            return np.flatnonzero((signatures == signatures[at]).mean(axis=1) >= limit)
 
         _, root = np.unique(group.column("known").to_numpy(), return_inverse=True)
         return _connecting_links(ids, root, 0, alike)
@@ -186,44 +186,76 @@ def _connecting_links(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Enough links to connect all rows that are linked; those of the same ``root`` are connected already.
 
-    ``alike`` tells which rows are linked with a row; row ``first`` is compared first.
+    ``alike`` gives the rows that are linked with a row; row ``first`` is compared first.
     """
     compared = np.zeros(len(ids), bool)
+    sizes = np.bincount(root)
+    largest = sizes.argmax()
     links: list[tuple[int, int]] = []
-    while True:
+    open_rows = np.array([first])
+    while len(open_rows):
+        for at in open_rows:
+            if at != first and root[at] == largest:
+                continue
+            compared[at] = True
+            others = alike(at)
+            for other in others[root[others] != root[at]]:
+                if root[other] != root[at]:
+                    links.append((ids[at], ids[other]))
+                    sizes[root[at]] += sizes[root[other]]
+                    sizes[root[other]] = 0
+                    root[root == root[other]] = root[at]
+            if sizes[root[at]] > sizes[largest]:
+                largest = root[at]
         # Any missing link has an end outside the largest component.
-        largest = np.bincount(root).argmax()
         open_rows = np.flatnonzero((root != largest) & ~compared)
-        if not len(open_rows):
-            break
-        at = open_rows[0] if compared[first] else first
-        compared[at] = True
-        for other in np.flatnonzero(alike(at) & (root != root[at])):
-            if root[other] != root[at]:
-                links.append((ids[at], ids[other]))
-                root[root == root[other]] = root[at]
     return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several spans, one span after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _decide(words_each: int, percent: int) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]:
-    """Links between the full sets of a node, enough of them to connect all that are linked."""
+    """Links between the full sets of a node, enough of them to connect all that are linked.
+
+    With shingles in order of how rare they are, two linked sets share one among
+    the first of each: were the first n - ceil(percent of n) + 1 of a set of n all
+    missing from the other, too few would be left.  An index of these first ones
+    finds the sets to compare, so that sets without links cost next to nothing.
+    """
 
     def connect(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sets = [shingle_set(text or "", words_each) for text in group.column("text").to_pylist()]
         sizes = np.array(list(map(len, sets)))
         starts = np.cumsum(sizes) - sizes
         _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # An original has the commonest shingles among its copies and links most of them at once.
+        central = (np.add.reduceat(counts[codes], starts) / sizes).argmax()
+
+        rarity = np.empty(len(counts), np.int64)
+        rarity[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        codes = np.sort(owner << 32 | rarity[codes]) & 0xFFFFFFFF
+        leading = sizes + percent * sizes // -100 + 1
+        places = _spans(starts, leading)
+        places = places[np.argsort(codes[places], kind="stable")]
+        holders = owner[places]
+        held = np.bincount(codes[places], minlength=len(counts))
+        opens = np.cumsum(held) - held
         marked = np.zeros(len(counts), bool)
 
         def alike(at: int) -> np.ndarray:
             own = codes[starts[at] : starts[at] + sizes[at]]
+            rarest = own[: leading[at]]
+            near = np.unique(holders[_spans(opens[rarest], held[rarest])])
             marked[own] = True
-            shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+            found = marked[codes[_spans(starts[near], sizes[near])]]
             marked[own] = False
-            return 100 * shared >= percent * (sizes + sizes[at] - shared)
+            shared = np.add.reduceat(found, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            return near[100 * shared >= percent * (sizes[near] + sizes[at] - shared)]
 
-        # An original has the commonest shingles among its copies and links most of them at once.
-        central = (np.add.reduceat(counts[codes], starts) / sizes).argmax()
         _, root = np.unique(group.column("known").to_numpy(), return_inverse=True)
         return _connecting_links(group.column("rep").to_numpy(), root, central, alike)
 

@@ -105,6 +105,19 @@ def test_a_chain_joins_two_large_groups_of_a_node():
     assert group == set(range(82))
 
 
+def test_a_block_of_many_unlinked_texts_is_searched_by_rare_shingles():
+    """30,000 short texts that share a passage, too small a part of each, and a few pairs at and below the limit."""
+    rng = random.Random(11)
+    passage = words(rng, 20)
+    texts = [[*passage, *words(rng, 20)] for _ in range(30_000)]
+    for at in range(0, 40, 2):
+        changed = 4 if at % 4 else 5  # of 36 shingles 32 or 31 are shared: 80 percent of 40, 76 of 41
+        texts[at + 1] = [*texts[at][:-changed], *words(rng, changed)]
+    block = pa.table({"rep": range(len(texts)), "known": range(len(texts)), "text": [" ".join(text) for text in texts]})
+    ends = near_dedup._decide(5, 80)(block)
+    assert {tuple(sorted(link)) for link in zip(*ends, strict=True)} == {(at, at + 1) for at in range(2, 40, 4)}
+
+
 def test_exact_groups_equal_brute_force(copies):
     groups = defaultdict(list)
     for row in copies.collect():
