@@ -30,6 +30,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import pyarrow as pa
 import xxhash
@@ -70,8 +71,6 @@ ASIDE, HINTED = "!", "?"  # marks in a block's name: surroundings by element, or
 
 LONGEST_GROUP = 3  # blocks in a repeated group
 TEMPLATE_STORIES = 3  # different stories beside which a text of the template stays the same
-LONGEST_WRAPPER = 4000  # groups; a longer wrapper forgets their order
-MOST_CELLS = 250_000  # of the table that aligns two streams; longer streams are aligned in parts
 
 
 @dataclass
@@ -181,48 +180,64 @@ def _unite(old: Group, new: Group) -> None:
 
 
 def align(wrapper: list[Group], stream: list[Group]) -> list[Group]:
-    """Align a stream with the wrapper; what only one of them has becomes optional."""
-    merged = list(_aligned(wrapper, stream))
-    if len(merged) <= LONGEST_WRAPPER:
-        return merged
-    by_name: dict[str, Group] = {}
-    for group in merged:
-        if by_name.setdefault(group.name, group) is not group:
-            _unite(by_name[group.name], group)
-    return list(by_name.values())
-
-
-def _aligned(wrapper: list[Group], stream: list[Group]) -> Iterator[Group]:
-    """The groups of both in order, those on a longest common subsequence of names united."""
-    start, rows, columns = 0, len(wrapper), len(stream)
-    while start < min(rows, columns) and wrapper[start].name == stream[start].name:
+    """Align a stream with the wrapper: unite the longest common subsequence of names; the rest becomes optional."""
+    merged, start = [], 0
+    while start < min(len(wrapper), len(stream)) and wrapper[start].name == stream[start].name:
         _unite(wrapper[start], stream[start])
-        yield wrapper[start]
+        merged.append(wrapper[start])
         start += 1
-    wrapper, stream, rows, columns = wrapper[start:], stream[start:], rows - start, columns - start
-    if rows * columns > MOST_CELLS and min(rows, columns) > 1:
-        yield from _aligned(wrapper[: rows // 2], stream[: columns // 2])
-        yield from _aligned(wrapper[rows // 2 :], stream[columns // 2 :])
-        return
-    common = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows - 1, -1, -1):
-        for j in range(columns - 1, -1, -1):
-            same = wrapper[i].name == stream[j].name
-            common[i][j] = common[i + 1][j + 1] + 1 if same else max(common[i + 1][j], common[i][j + 1])
+    wrapper, stream = wrapper[start:], stream[start:]
     i = j = 0
-    while i < rows or j < columns:
-        if i < rows and j < columns and wrapper[i].name == stream[j].name:
-            _unite(wrapper[i], stream[j])
-            yield wrapper[i]
-            i, j = i + 1, j + 1
-        elif j == columns or i < rows and common[i + 1][j] >= common[i][j + 1]:
+    for level in _level_places([group.name for group in wrapper], [group.name for group in stream]):
+        while i < len(wrapper) and wrapper[i].name != stream[j].name and level >> len(wrapper) - 1 - i & 1:
             wrapper[i].optional = True
-            yield wrapper[i]
+            merged.append(wrapper[i])
+            i += 1
+        if i < len(wrapper) and wrapper[i].name == stream[j].name:
+            _unite(wrapper[i], stream[j])
+            merged.append(wrapper[i])
             i += 1
         else:
             stream[j].optional = True
-            yield stream[j]
-            j += 1
+            merged.append(stream[j])
+        j += 1
+    for group in wrapper[i:]:
+        group.optional = True
+    return merged + wrapper[i:]
+
+
+def _level_places(wrapper: list[str], stream: list[str]) -> Iterator[int]:
+    """For each name of the stream, where the wrapper can be cut without loss.
+
+    Let c(i, j) be the length of the longest common subsequence of the wrapper
+    from i on and the stream from j on.  The j-th number has a bit for each name
+    of the wrapper, the last one lowest, which is set if c(i + 1, j) = c(i, j).
+    Each number follows from the next one by a few operations on whole numbers.
+    Only some are kept, and those between them are worked out again, so memory
+    grows with the square root of the stream's length.
+    """
+    everywhere = (1 << len(wrapper)) - 1
+    places: dict[str, int] = dict.fromkeys(stream, 0)
+    for bit, name in enumerate(reversed(wrapper)):
+        if name in places:
+            places[name] |= 1 << bit
+
+    def before(level: int, name: str) -> int:
+        matches = level & places[name]
+        return (level + matches | level - matches) & everywhere
+
+    stride = isqrt(len(stream)) + 1
+    kept, level = [], everywhere
+    for j in range(len(stream) - 1, -1, -1):
+        if (j + 1) % stride == 0 or j + 1 == len(stream):
+            kept.append(level)
+        level = before(level, stream[j])
+    for start in range(0, len(stream), stride):
+        level, part = kept.pop(), []
+        for name in reversed(stream[start : start + stride]):
+            level = before(level, name)
+            part.append(level)
+        yield from reversed(part)
 
 
 def _container(name: str) -> str:

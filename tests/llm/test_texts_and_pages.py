@@ -1,4 +1,8 @@
 import io
+import tracemalloc
+from itertools import product
+
+import numpy as np
 
 from ridecast.llm import html_text, language, quality, warc
 
@@ -60,8 +64,35 @@ def test_long_and_repeated_pages(spark):
     texts = main_texts(spark, [long, other, long])
     assert texts[0] == texts[2] == " ".join(f"Part {k} More" for k in range(10_000))
     assert texts[1] == " ".join(f"More Part {k}" for k in range(10_000))
-    wrapper = html_text.align(html_text.page_stream(long), html_text.page_stream(other))
-    assert len(wrapper) <= html_text.LONGEST_WRAPPER
+    streams = [html_text.page_stream(long), html_text.page_stream(other)]
+    names = [[group.name for group in stream] for stream in streams]
+    tracemalloc.start()
+    wrapper = html_text.align(*streams)
+    most_memory = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most_memory < 4 << 20
+    assert len(wrapper) == len(names[0]) + len(names[1]) - longest_common_subsequence(*names)
+    for page in names:
+        left = iter(group.name for group in wrapper)
+        assert all(name in left for name in page)  # in page order
+
+
+def longest_common_subsequence(left, right):
+    """Its length, row by row of the usual table."""
+    codes = {name: code for code, name in enumerate({*left, *right})}
+    right = np.array([codes[name] for name in right])
+    row = np.zeros(len(right) + 1, np.int64)
+    for name in left:
+        row[1:] = np.maximum(row[1:], row[:-1] + (right == codes[name]))
+        row = np.maximum.accumulate(row)
+    return row[-1]
+
+
+def test_template_of_long_pages_is_left_out(spark):
+    terms = "".join(f"<div class={''.join(name)}><p>Term</p></div>" for name in product("klmnopqrst", repeat=3))
+    charts = "".join(f"<section class={''.join(name)}><p>Chart</p></section>" for name in product("klmnopqrst", repeat=3))
+    pages = [f"<body>{charts * (k == 2)}<h1>A story of its own {k}</h1>{terms}" for k in range(3)]
+    assert main_texts(spark, pages) == ["Chart " * 1000 * (k == 2) + f"A story of its own {k}" for k in range(3)]
 
 
 def test_alignment_marks_optional_repeated_and_slots():
