@@ -10,10 +10,12 @@ Phrases of two to four words are counted exactly, per language:
 2. Spark adds up the counts of all shards.
 3. Only words that are frequent in the whole corpus can be part of a frequent
    phrase, and only frequent pairs of a frequent longer one.  So words are
-   counted first, then pairs, then the rest, and each step leaves out what the
-   one before it excludes.  Tasks get that knowledge as a bit table of fixed
-   size.  In a corpus so large that the table is full, it excludes nothing;
-   that costs time, never phrases.
+   counted first, then pairs, then all phrases, and each step leaves out what
+   the one before it excludes.  Most pairs are rare, so they are first counted
+   by a number made of their words' checksums, which is much smaller than their
+   text; pairs that share a number only seem more frequent than they are.
+   Tasks get that knowledge as a bit table of fixed size.  In a corpus so large
+   that the table is full, it excludes nothing; that costs time, never phrases.
 
 A phrase is scored by its count over the sum of the counts of its two parts, at
 the cut where that is lowest.  Phrases that are nearly always part of a longer
@@ -27,15 +29,16 @@ ignored.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridecast.llm.common import stored, text_slices
+from ridecast.llm.common import text_slices
 from ridecast.llm.word_arrays import ASCII_LOWER, split_words, suffix_orders
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -45,9 +48,11 @@ LONGEST = 4
 SHARD_BYTES = 3 << 20
 
 FILTER_BITS = 1 << 24
-MIX = 40_503  # spreads the checksums of two words over the bit table
+MIX = 0x1E3779B97F4A7C15  # makes one key of the checksums of two words
 
-COUNTS = "lang string, phrase string, count long"
+PHRASE = "lang string, phrase string"
+
+Count = Callable[..., Iterator[pa.RecordBatch]]
 
 
 class FmIndex:
@@ -107,16 +112,9 @@ def shard_phrases(ids: np.ndarray, n_words: int, longest: int) -> Iterator[tuple
         yield backwards[reverse.suffixes[right][:, None] + np.arange(length - 1, -1, -1)], sizes
 
 
-def _bucket(lang: str, phrase: str, bits: int) -> Column:
-    """The bit of a word or pair: checksums of its words with their language, mixed."""
-    words = F.split(phrase, "[ \t]")
-    checksums = F.transform(words, lambda word: F.crc32(F.concat(F.col(lang), F.lit(" "), word)))
-    return F.aggregate(checksums, F.lit(0).cast("long"), lambda total, value: (total * MIX + value) % bits)
-
-
-def _bit_table(frequent: DataFrame, bits: int) -> np.ndarray:
-    """One bit per bucket, set where a frequent word or pair falls; its size does not depend on the data."""
-    bucket = frequent.select(_bucket("lang", "phrase", bits).alias("bucket"))
+def _bit_table(keys: DataFrame, bits: int) -> np.ndarray:
+    """One bit per bucket of keys, set where one falls; its size does not depend on the data."""
+    bucket = keys.select(F.pmod("key", F.lit(bits)).alias("bucket"))
     together = F.bit_or(F.expr("shiftleft(1L, cast(bucket % 32 as int))")).alias("bits")
     rows = bucket.groupBy((F.col("bucket") / 32).cast("int").alias("at")).agg(together).toArrow()
     table = np.zeros(bits // 32, np.uint32)
@@ -124,78 +122,99 @@ def _bit_table(frequent: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def _is_set(table: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+def _is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    buckets = keys % (32 * len(table))
     return table[buckets >> 5] >> (buckets & 31).astype(np.uint32) & 1 == 1
 
 
-def _counts(batches: Iterable[pa.RecordBatch], shard_bytes: int, tables: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-    """Phrase counts of each shard: of single words, then with their bit table of pairs, then with both of longer ones."""
-    step = len(tables) + 1
-    for batch in text_slices(batches, "text", shard_bytes):
-        found = split_words(batch.column("text"), BLANKS, BREAKS, ASCII_LOWER)
-        if not len(found.words):
-            continue
-        langs = batch.column("lang").dictionary_encode()
-        names = langs.dictionary.to_pylist()
+class Shard:
+    """Some texts as one sequence of word ids.  A word of two languages is two words."""
+
+    def __init__(self, texts: pa.RecordBatch):
+        found = split_words(texts.column("text"), BLANKS, BREAKS, ASCII_LOWER)
+        langs = texts.column("lang").dictionary_encode()
         encoded = found.words.dictionary_encode()
-        # A word of two languages is two words.
-        spoken = encoded.indices.to_numpy().astype(np.int64) * len(names) + langs.indices.to_numpy()[found.text]
+        self.names = langs.dictionary
+        spoken = encoded.indices.to_numpy().astype(np.int64) * len(self.names) + langs.indices.to_numpy()[found.text]
         numbered = pa.array(spoken).dictionary_encode()
-        distinct, ids = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-        words, lang = encoded.dictionary.take(pa.array(distinct // len(names))), distinct % len(names)
-
-        def rows(phrases: np.ndarray, counts: np.ndarray, words=words, lang=lang, names=names) -> pa.RecordBatch:
-            texts = [words.take(pa.array(column)) for column in phrases.T]
-            joined = pc.binary_join_element_wise(*texts, pa.scalar(b" ", pa.large_binary()))
-            spoken_in = pa.array(names, pa.string()).take(pa.array(lang[phrases[:, 0]]))
-            columns = [spoken_in, joined.cast(pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64))]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count"])
-
-        if step == 1:
-            yield rows(np.arange(len(distinct))[:, None], np.bincount(ids))
-            continue
-        prefixes = [f"{name} ".encode() for name in names]
-        checksums = np.array([zlib.crc32(prefixes[of] + word) for of, word in zip(lang, words.to_pylist(), strict=True)], np.int64)
-        bits = 32 * len(tables[0])
-        kept = _is_set(tables[0], checksums % bits)[ids]
-        joined = kept[1:] & kept[:-1] & ~found.opens[1:]
-        if step == 3:
-            pairs = (checksums[ids[:-1]] % bits * MIX + checksums[ids[1:]]) % bits
-            joined &= _is_set(tables[1], pairs)
-        sequence = _cut(ids, joined, len(distinct), step)
-        if len(sequence) > 1:
-            lengths = enumerate(shard_phrases(sequence, len(distinct), 2 if step == 2 else LONGEST), start=2)
-            yield from (rows(*phrases) for length, phrases in lengths if length >= step)
-
-
-def _cut(ids: np.ndarray, joined: np.ndarray, n_words: int, shortest: int) -> np.ndarray:
-    """The ids with a cut, an id of its own, after each stretch of joined words; too short stretches are left out."""
+        distinct, self.ids = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+        self.words, self.lang = encoded.dictionary.take(pa.array(distinct // len(self.names))), distinct % len(self.names)
+        self.opens = found.opens
+
+    def rows(self, phrases: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Phrases, given as rows of word ids, with their language and count."""
+        texts = [self.words.take(pa.array(column)) for column in phrases.T]
+        joined = pc.binary_join_element_wise(*texts, pa.scalar(b" ", pa.large_binary()))
+        spoken_in = self.names.take(pa.array(self.lang[phrases[:, 0]]))
+        columns = [spoken_in.cast(pa.string()), joined.cast(pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64))]
+        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count"])
+
+    def pairs(self, words_table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word but the last: whether it and the next are frequent and of one piece, and the key of the two."""
+        prefixes = [f"{name} ".encode() for name in self.names.to_pylist()]
+        checksums = (zlib.crc32(prefixes[of] + word) for of, word in zip(self.lang.tolist(), self.words.to_pylist(), strict=True))
+        keys = np.fromiter(checksums, np.int64, len(self.words))
+        frequent = _is_set(words_table, keys)[self.ids]
+        return frequent[1:] & frequent[:-1] & ~self.opens[1:], keys[self.ids[:-1]] * MIX + keys[self.ids[1:]]
+
+
+def word_counts(shard: Shard) -> Iterator[pa.RecordBatch]:
+    yield shard.rows(np.arange(len(shard.words))[:, None], np.bincount(shard.ids))
+
+
+def pair_counts(shard: Shard, words_table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    joined, keys = shard.pairs(words_table)
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in np.unique(keys[joined], return_counts=True)], ["key", "count"])
+
+
+def phrase_counts(shard: Shard, words_table: np.ndarray, pairs_table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    joined, keys = shard.pairs(words_table)
+    joined &= _is_set(pairs_table, keys)
+    if joined.any():
+        sequence = _cut(shard.ids, joined, len(shard.words))
+        del joined, keys
+        yield from (shard.rows(*phrases) for phrases in shard_phrases(sequence, len(shard.words), LONGEST))
+
+
+def _cut(ids: np.ndarray, joined: np.ndarray, n_words: int) -> np.ndarray:
+    """The ids with a cut, an id of its own, after each stretch of joined words; single words are left out."""
     last = np.flatnonzero(np.append(~joined, True))
     sizes = np.diff(np.append(-1, last))
-    long_enough = sizes >= shortest
+    long_enough = sizes > 1
     kept = ids[np.repeat(long_enough, sizes)]
     ends = np.cumsum(sizes[long_enough])
     return np.insert(kept, ends, n_words + np.arange(len(ends)))
 
 
+def count_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int, count: Count, *tables: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What ``count`` gives for each shard of the texts."""
+    for texts in text_slices(batches, "text", shard_bytes):
+        # No name here holds the shard, so its memory is free before the next one is made.
+        yield from count(Shard(texts), *tables)
+
+
 def frequent_phrases(
     texts: DataFrame, least: int, *, shard_bytes: int = SHARD_BYTES, filter_bits: int = FILTER_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """Words per language, and all phrases of up to four words that occur ``least`` times, with their counts.
 
-    ``texts`` has the columns lang and text.
+    ``texts`` has the columns lang and text.  The counts are persisted on disk until
+    the application ends or ``spark.catalog.clearCache()`` is called.
     """
 
-    def total(*tables: np.ndarray) -> DataFrame:
-        counts = texts.mapInArrow(lambda batches: _counts(batches, shard_bytes, tables), COUNTS)
-        return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-
-    words = stored(total(), "phrase-words")
-    frequent_words = words.where(F.col("count") >= least)
-    words_table = _bit_table(frequent_words, filter_bits)
-    pairs = stored(total(words_table).where(F.col("count") >= least), "phrase-pairs")
-    longer = stored(total(words_table, _bit_table(pairs, filter_bits)).where(F.col("count") >= least), "phrases")
-    return words.groupBy("lang").agg(F.sum("count").alias("n")), frequent_words.unionByName(pairs).unionByName(longer)
+    def total(count: Count, schema: str, *tables: np.ndarray) -> DataFrame:
+        found = texts.mapInArrow(lambda batches: count_shards(batches, shard_bytes, count, *tables), f"{schema}, count long")
+        return found.groupBy(*found.columns[:-1]).agg(F.sum("count").alias("count"))
+
+    # The counts stay on the executors' disks as blocks.  To write a local file Hadoop starts a process, which for a
+    # moment can count as a second copy of the executor's memory.
+    enough = F.col("count") >= least
+    words = total(word_counts, PHRASE).persist(StorageLevel.DISK_ONLY)
+    frequent_words = words.where(enough)
+    words_table = _bit_table(frequent_words.select(F.crc32(F.concat("lang", F.lit(" "), "phrase")).alias("key")), filter_bits)
+    pairs_table = _bit_table(total(pair_counts, "key long", words_table).where(enough), filter_bits)
+    longer = total(phrase_counts, PHRASE, words_table, pairs_table).where(enough).persist(StorageLevel.DISK_ONLY)
+    return words.groupBy("lang").agg(F.sum("count").alias("n")), frequent_words.unionByName(longer)
 
 
 def mine_phrases(

@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridecast.llm import phrases, queries, url_rules
@@ -58,6 +61,25 @@ def test_phrases_of_odd_documents(spark, odd_documents, no_documents):
     assert phrases.mine_phrases(docs.where("false")).isEmpty()
 
 
+def test_phrase_counts_need_the_memory_of_one_shard():
+    rng = random.Random(12)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 50_000}" for _ in range(1_000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["x"] * len(texts), "text": texts})
+    all_set = np.full(1 << 10, 2**32 - 1, np.uint32)
+
+    def peak(batch, count, *tables):
+        tracemalloc.start()
+        try:
+            for _ in phrases.count_shards([batch], 300_000, count, *tables):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    for count, *tables in ((phrases.word_counts,), (phrases.pair_counts, all_set), (phrases.phrase_counts, all_set, all_set)):
+        assert peak(batch, count, *tables) < 1.15 * peak(batch.slice(0, 90), count, *tables)
+
+
 def brute_runs(words):
     """Every stretch that repeats with some period and cannot be extended, with its smallest period."""
     found = {}
